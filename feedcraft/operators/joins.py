@@ -1,0 +1,33 @@
+"""Joins of a large fact table to a small dimension.
+
+A dimension is broadcast only after a bounded count proves it small; beyond
+the bound the join is left to the planner (sort-merge with adaptive
+execution, which also splits a hot key on the fact side).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension that may be broadcast.  A daily weather dimension holds
+# one or two rows per day, so this bound is never near for real feeds.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` rows to decide."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven to hold at most ``max_rows`` rows."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, on: Column | str | list[str], how: str = "left",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``fact`` to a dimension, broadcasting the dimension when it is proven small."""
+    return fact.join(small_side(dim, max_rows), on, how)
