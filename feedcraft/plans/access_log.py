@@ -45,3 +45,32 @@ def access_log_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_log_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return daily_hosts(parse_access_log(load_log_lines(spark, folder)))
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _fields_sql() -> str:
+    """The log pattern with only the four wanted groups capturing (DuckDB extracts groups 0-9 only)."""
+    from feedcraft.functions.text import ACCESS_LOG_FIELDS, ACCESS_LOG_PATTERN
+
+    wanted = sorted(ACCESS_LOG_FIELDS.values())
+    out, group = [], 0
+    for i, ch in enumerate(ACCESS_LOG_PATTERN):
+        if ch == "(" and (i == 0 or ACCESS_LOG_PATTERN[i - 1] != "\\"):
+            group += 1
+            out.append("(" if group in wanted else "(?:")
+        else:
+            out.append(ch)
+    pattern = "".join(out).replace("'", "''")
+    return ", ".join(
+        f"regexp_extract(value, '{pattern}', {wanted.index(g) + 1}) AS {name}" for name, g in ACCESS_LOG_FIELDS.items()
+    )
+
+
+ACCESS_LOG_TABLE_SQL = f"SELECT {_fields_sql()} FROM access_log_lines"
+REFERRER_REPORT_SQL = f"""
+WITH p AS ({ACCESS_LOG_TABLE_SQL})
+SELECT CASE WHEN len(string_split(referrer, '/')) >= 3
+            THEN array_to_string(string_split(referrer, '/')[1:3], '/') ELSE referrer END AS referrer,
+       count(*) AS count
+FROM p WHERE trim(referrer) <> '-' GROUP BY 1"""

@@ -128,3 +128,21 @@ def click_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return daily_active_users(load_clicks(spark, folder))
+
+
+# ------------------------------------------------------------ reference SQL
+
+VALID_CLICKS_CTE = """
+clicks AS (
+  SELECT user_id, CASE WHEN regexp_full_match(click_ts, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                       THEN try_strptime(click_ts, '%Y-%m-%d %H:%M:%S') END AS click_ts
+  FROM click_events),
+gaps AS (
+  SELECT user_id, click_ts,
+         coalesce(epoch(click_ts) - epoch(lag(click_ts) OVER (PARTITION BY user_id ORDER BY click_ts)), 0) AS gap
+  FROM clicks WHERE user_id IS NOT NULL AND click_ts IS NOT NULL)"""
+EVENT_GAPS_SQL = "WITH " + VALID_CLICKS_CTE.strip() + "\nSELECT user_id, click_ts, CAST(gap AS BIGINT) AS gap FROM gaps"
+CLICK_HISTORY_SQL = "WITH " + VALID_CLICKS_CTE.strip() + """
+SELECT user_id, list(click_ts ORDER BY click_ts, gap DESC) AS clicks,
+       list(CAST(gap AS BIGINT) ORDER BY click_ts, gap DESC) AS gaps
+FROM gaps GROUP BY 1"""

@@ -196,3 +196,55 @@ def daily_trip_weather_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_demand_regression_query(spark: SparkSession, folder: str) -> DataFrame:
     return least_squares(daily_trip_weather_query(spark, folder), "trips", REGRESSORS)
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _from_enriched(select: str) -> str:
+    return TR.FEEDS_SQL_PRELUDE + "\n" + select
+
+
+TRIPS_PER_DAY_SQL = _from_enriched("SELECT trip_date, count(*) AS totaltrips FROM enriched GROUP BY 1")
+TRIPS_PER_WEEK_SQL = _from_enriched(
+    "SELECT CAST(weekofyear(trip_date) AS INTEGER) AS week_of_yr, count(*) AS totaltrips FROM enriched GROUP BY 1")
+
+
+def _hourly_sql(days: tuple[int, ...] | None) -> str:
+    where = "" if days is None else f"WHERE trip_day_of_week IN ({', '.join(map(str, days))})"
+    return _from_enriched(f""", rows AS (SELECT * FROM enriched {where})
+SELECT trip_hour, CAST(count(*) AS DOUBLE) / (SELECT count(DISTINCT trip_date) FROM rows) AS avg_trips_per_hour
+FROM rows GROUP BY 1""").replace("\n, rows AS", ", rows AS", 1)
+
+
+HOURLY_DEMAND_SQL = _hourly_sql(None)
+HOURLY_DEMAND_WEEKDAY_SQL = _hourly_sql(WEEKDAYS)
+HOURLY_DEMAND_WEEKEND_SQL = _hourly_sql(WEEKEND)
+
+
+def _by_condition_sql(condition: str) -> str:
+    return _from_enriched(f"SELECT {condition}, count(*) AS total_trips FROM enriched GROUP BY 1")
+
+
+TRIPS_BY_SNOWFALL_SQL = _by_condition_sql("snowfall_condition")
+TRIPS_BY_SNOWDEPTH_SQL = _by_condition_sql("snowdepth_condition")
+TRIPS_BY_TEMPERATURE_SQL = _by_condition_sql("temperature_condition")
+TRIPS_BY_RAIN_SQL = _by_condition_sql("rain_condition")
+VENDOR_DAILY_REVENUE_SQL = _from_enriched(
+    "SELECT vendor_id, trip_date, count(*) AS trips, sum(total_amount) AS revenue, avg(trip_distance) AS mean_distance "
+    "FROM trip_accepted GROUP BY ALL")
+
+
+def _daily_trip_weather_sql() -> str:
+    from feedcraft.functions.bands import RAIN_BANDS, TEMPERATURE_BANDS
+    from feedcraft.plans.feeds import CURRENT_WEATHER_CTE
+
+    return TR.FEEDS_SQL_PRELUDE + "," + CURRENT_WEATHER_CTE + f"""
+SELECT d.trip_date, d.trips, d.revenue, d.mean_distance, w.averagetemperature, w.precipitation, w.snowfall,
+  {TR._band_sql("w.averagetemperature", TEMPERATURE_BANDS)} AS temperature_condition,
+  {TR._band_sql("w.precipitation", RAIN_BANDS)} AS rain_condition
+FROM (SELECT trip_date, count(*) AS trips, sum(total_amount) AS revenue, avg(trip_distance) AS mean_distance
+      FROM trip_accepted GROUP BY 1) d
+LEFT JOIN weather_current w ON w.weather_date = d.trip_date"""
+
+
+DAILY_TRIP_WEATHER_SQL = _daily_trip_weather_sql()

@@ -232,3 +232,58 @@ def weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole weather feed into an empty keyed table and return the table."""
     _, weather = TR.load_feeds(spark, folder)
     return merge_latest_readings(spark, scratch_dir(spark, "weather_current"), with_arrival_order(weather))
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _shown(c: str) -> str:
+    return f"CASE WHEN stop_stage = 3 THEN CAST(t_{c} AS VARCHAR) ELSE {c} END AS {c}" if c in {
+        s.name for s in TR.TRIP_TYPES} else c
+
+
+_TRIP_REASONS = "CASE stop_stage WHEN 1 THEN r1 WHEN 2 THEN r2 ELSE r3 END"
+_WEATHER_REASONS = "CASE stop_stage WHEN 1 THEN r1 ELSE r2 END"
+
+TRIP_QUALITY_SQL = TR.FEEDS_SQL_PRELUDE + "\nSELECT * FROM trip_accepted"
+WEATHER_QUALITY_SQL = TR.FEEDS_SQL_PRELUDE + "\nSELECT * FROM weather_accepted"
+ENRICHED_TRIPS_SQL = TR.FEEDS_SQL_PRELUDE + "\nSELECT * FROM enriched"
+TRIP_REJECTS_SQL = TR.FEEDS_SQL_PRELUDE + f"""
+SELECT {", ".join(_shown(c) for c in TR.TRIP_COLUMNS)}, unnest({_TRIP_REASONS}) AS rejectreason
+FROM trip_annotated WHERE stop_stage > 0"""
+WEATHER_REJECTS_SQL = TR.FEEDS_SQL_PRELUDE + f"""
+SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in TR.WEATHER_OUTPUT)},
+       unnest({_WEATHER_REASONS}) AS rejectreason
+FROM weather_annotated WHERE stop_stage > 0"""
+REJECT_REASON_COUNTS_SQL = TR.FEEDS_SQL_PRELUDE + f""",
+reasons AS (
+  SELECT 'trip' AS feed, unnest({_TRIP_REASONS}) AS rejectreason FROM trip_annotated WHERE stop_stage > 0
+  UNION ALL
+  SELECT 'weather', unnest({_WEATHER_REASONS}) FROM weather_annotated WHERE stop_stage > 0)
+SELECT feed, rejectreason, count(*) AS rejects FROM reasons GROUP BY ALL"""
+TRIP_DEDUP_SQL = f"""
+SELECT {", ".join(TR.TRIP_COLUMNS)}, count(*) AS copies FROM trip_records GROUP BY ALL"""
+TRIPS_UNACCOUNTED_SQL = TR.FEEDS_SQL_PRELUDE + f"""
+SELECT DISTINCT {", ".join(TR.TRIP_COLUMNS)},
+       CASE WHEN len({_TRIP_REASONS}) > 0 THEN 'rejected' ELSE 'dropped' END AS fate
+FROM trip_annotated WHERE stop_stage > 0"""
+UNMATCHED_TRIP_DAYS_SQL = TR.FEEDS_SQL_PRELUDE + """
+SELECT trip_date, count(*) AS trips FROM trip_accepted
+WHERE trip_date NOT IN (SELECT weather_date FROM weather_accepted WHERE weather_date IS NOT NULL)
+GROUP BY trip_date"""
+REPEATED_WEATHER_DAYS_SQL = TR.FEEDS_SQL_PRELUDE + """
+SELECT w.weather_date, w.readings, coalesce(t.trips, 0) AS trips
+FROM (SELECT weather_date, count(*) AS readings FROM weather_accepted
+      WHERE weather_date IS NOT NULL GROUP BY 1 HAVING count(*) >= 2) w
+LEFT JOIN (SELECT trip_date, count(*) AS trips FROM trip_accepted GROUP BY 1) t ON t.trip_date = w.weather_date"""
+CURRENT_WEATHER_CTE = f"""
+weather_arrivals AS (
+  SELECT row_number() OVER () AS arrival,
+    CASE WHEN regexp_full_match(date, '\\d{{1,2}}-\\d{{1,2}}-\\d{{4}}')
+         THEN CAST(try_strptime(date, '%d-%m-%Y') AS DATE) END AS weather_date,
+    {", ".join(f"TRY_CAST(CASE WHEN {m} = 'T' THEN '0.0001' ELSE {m} END AS DECIMAL(14,4)) AS {m}"
+               for m in TR.WEATHER_MEASURES)}
+  FROM weather_days),
+weather_current AS (
+  SELECT weather_date, {", ".join(TR.WEATHER_MEASURES)} FROM weather_arrivals WHERE weather_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY weather_date ORDER BY arrival DESC) = 1)"""
+WEATHER_UPSERT_SQL = "WITH " + CURRENT_WEATHER_CTE.strip() + "\nSELECT * FROM weather_current"

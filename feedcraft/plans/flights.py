@@ -18,7 +18,10 @@ FLIGHT_DDL = (
     "DEST STRING, DEST_CITY_NAME STRING, CRS_DEP_TIME INT, DEP_TIME INT, WHEELS_ON INT, TAXI_IN INT, "
     "CRS_ARR_TIME INT, ARR_TIME INT, CANCELLED INT, DISTANCE INT"
 )
-FLIGHT_SCHEMA = T.StructType.fromDDL(FLIGHT_DDL)
+_DDL_TYPES = {"DATE": T.DateType(), "STRING": T.StringType(), "INT": T.IntegerType()}
+FLIGHT_SCHEMA = T.StructType(
+    [T.StructField(name, _DDL_TYPES[kind]) for name, kind in (f.split() for f in FLIGHT_DDL.split(", "))]
+)
 FLIGHT_COLUMNS = FLIGHT_SCHEMA.names
 SINK_PARTITIONS = 5
 MAX_ROWS_PER_FILE = 10_000
@@ -124,3 +127,26 @@ def flights_parquet_read(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_dir(spark, "flights_by_carrier")
     write_flights_by_carrier(typed_flights(spark, folder), path)
     return read_flights_by_carrier(spark, path)
+
+
+# ------------------------------------------------------------ reference SQL
+
+_SLASH_DATE = ("CASE WHEN regexp_full_match(FL_DATE, '\\d{1,2}/\\d{1,2}/\\d{4}') "
+               "THEN CAST(try_strptime(FL_DATE, '%m/%d/%Y') AS DATE) END")
+
+
+def _typed_flights_sql() -> str:
+    cols = []
+    for f in FLIGHT_SCHEMA.fields:
+        if isinstance(f.dataType, T.DateType):
+            cols.append(f"{_SLASH_DATE} AS {f.name}")
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(f.name)
+        else:
+            cols.append(f"CASE WHEN regexp_full_match(trim({f.name}), '[+-]?\\d+') "
+                        f"THEN TRY_CAST(trim({f.name}) AS INTEGER) END AS {f.name}")
+    return "SELECT " + ", ".join(cols) + " FROM flight_records"
+
+
+TYPED_FLIGHTS_SQL = _typed_flights_sql()
+FLIGHT_DATES_PARSE_SQL = "SELECT * REPLACE (" + _SLASH_DATE + " AS FL_DATE) FROM flight_records"

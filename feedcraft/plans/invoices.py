@@ -165,3 +165,46 @@ def customer_value_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancellation_share_query(spark: SparkSession, folder: str) -> DataFrame:
     return cancellation_share(load_invoices(spark, folder))
+
+
+# ------------------------------------------------------------ reference SQL
+
+_VALUE = "CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(20,6))"
+_DATE = ("CASE WHEN regexp_full_match(InvoiceDate, '\\d{2}-\\d{2}-\\d{4} \\d{1,2}\\.\\d{2}') "
+         "THEN CAST(try_strptime(InvoiceDate, '%d-%m-%Y %H.%M') AS DATE) END")
+SALES_SUMMARY_SQL = """
+SELECT count(*) AS count_all, CAST(sum(Quantity) AS BIGINT) AS TotalQuantity, avg(UnitPrice) AS AvgPrice,
+       count(DISTINCT InvoiceNo) AS CountDistinct FROM invoice_lines"""
+NON_NULL_SUMMARY_SQL = """
+SELECT count(*) AS count_1, count(StockCode) AS count_field, CAST(sum(Quantity) AS BIGINT) AS TotalQuantity,
+       avg(UnitPrice) AS AvgPrice FROM invoice_lines"""
+INVOICE_TOTALS_SQL = f"""
+SELECT Country, InvoiceNo, CAST(sum(Quantity) AS BIGINT) AS TotalQuantity,
+       CAST(round(sum({_VALUE}), 2) AS DOUBLE) AS InvoiceValue
+FROM invoice_lines GROUP BY ALL"""
+WEEKLY_SALES_SQL = f"""
+WITH d AS (SELECT *, {_DATE} AS d FROM invoice_lines)
+SELECT Country, CAST(weekofyear(d) AS INTEGER) AS WeekNumber, count(DISTINCT InvoiceNo) AS NumInvoices,
+       CAST(sum(Quantity) AS BIGINT) AS TotalQuantity, CAST(round(sum({_VALUE}), 2) AS DOUBLE) AS InvoiceValue
+FROM d WHERE year(d) = {SUMMARY_YEAR} GROUP BY ALL"""
+WEEKLY_RUNNING_TOTAL_SQL = f"""
+WITH w AS ({WEEKLY_SALES_SQL})
+SELECT *, sum(InvoiceValue) OVER (PARTITION BY Country ORDER BY WeekNumber
+                                  ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS RunningTotal FROM w"""
+TOP_WEEK_PER_COUNTRY_SQL = f"""
+WITH w AS ({WEEKLY_SALES_SQL})
+SELECT * FROM (SELECT *, CAST(dense_rank() OVER (PARTITION BY Country ORDER BY InvoiceValue DESC) AS INTEGER) AS Rank
+               FROM w) WHERE Rank = 1"""
+CUSTOMER_VALUE_SQL = f"""
+SELECT CustomerID,
+       count(DISTINCT CASE WHEN NOT starts_with(InvoiceNo, 'C') THEN InvoiceNo END) AS invoices,
+       count(DISTINCT CASE WHEN starts_with(InvoiceNo, 'C') THEN InvoiceNo END) AS cancellations,
+       CAST(round(sum({_VALUE}), 2) AS DOUBLE) AS net_value, min({_DATE}) AS first_purchase,
+       max({_DATE}) AS last_purchase
+FROM invoice_lines WHERE CustomerID IS NOT NULL GROUP BY 1"""
+CANCELLATION_SHARE_SQL = """
+SELECT Country, count(DISTINCT InvoiceNo) AS invoices,
+       count(DISTINCT CASE WHEN starts_with(InvoiceNo, 'C') THEN InvoiceNo END) AS cancelled,
+       CAST(count(DISTINCT CASE WHEN starts_with(InvoiceNo, 'C') THEN InvoiceNo END) AS DOUBLE)
+         / count(DISTINCT InvoiceNo) AS share
+FROM invoice_lines GROUP BY 1"""

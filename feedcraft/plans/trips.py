@@ -270,3 +270,98 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
 def read_rejects(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "rejectreason"]])
     return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over tables registered under their feed names, used by the
+# tests to check the Spark jobs.  Layouts are pinned with regular expressions
+# where DuckDB's parsers are looser than the documented formats.
+
+_NUM = "TRY_CAST({c} AS DOUBLE)"
+_TS = ("CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+       "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
+_INT = "CASE WHEN regexp_full_match(trim({c}), '[+-]?\\d+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+
+def _trip_annotated_sql() -> str:
+    typed = {
+        "pickup_datetime": _TS.format(c="pickup_datetime"),
+        "dropoff_datetime": _TS.format(c="dropoff_datetime"),
+        "passenger_count": _INT.format(c="passenger_count"),
+    }
+    for c in ["trip_distance", "fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount", "total_amount"]:
+        typed[c] = _NUM.format(c=c)
+    typed_cols = ", ".join(f"{e} AS t_{c}" for c, e in typed.items())
+    s1 = [(f"coalesce({_NUM.format(c=c)} >= 0, false)", f"coalesce({_NUM.format(c=c)} < 0, false)", f"{c} is negative")
+          for c in TRIP_NON_NEGATIVE]
+    s2 = [(f"t_{c} IS NOT NULL", f"t_{c} IS NULL", f"{c} datetime format is incorrect") for c in TRIP_TIMES]
+    s3 = [("coalesce(t_pickup_datetime < t_dropoff_datetime, false)",
+           "coalesce(NOT (t_pickup_datetime < t_dropoff_datetime), false)", "pickup_datetime is not < dropoff_datetime"),
+          ("coalesce(t_trip_distance <= 100, false)", "coalesce(NOT (t_trip_distance <= 100), false)",
+           "trip_distance is not <= 100")]
+
+    def ok(stage):
+        return " AND ".join(o for o, _, _ in stage)
+
+    def reasons(stage):
+        return "list_filter([" + ", ".join(f"CASE WHEN {f} THEN '{r}' END" for _, f, r in stage) + "], lambda x: x IS NOT NULL)"
+
+    return f"""
+trip_typed AS (SELECT *, {typed_cols} FROM trip_records),
+trip_annotated AS (
+  SELECT *,
+    CASE WHEN NOT ({ok(s1)}) THEN 1 WHEN NOT ({ok(s2)}) THEN 2 WHEN NOT ({ok(s3)}) THEN 3 ELSE 0 END AS stop_stage,
+    {reasons(s1)} AS r1, {reasons(s2)} AS r2, {reasons(s3)} AS r3
+  FROM trip_typed),
+trip_accepted AS (
+  SELECT vendor_id, t_pickup_datetime AS pickup_datetime, t_dropoff_datetime AS dropoff_datetime,
+    t_passenger_count AS passenger_count, t_trip_distance AS trip_distance, pickup_longitude, pickup_latitude,
+    rate_code, store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type,
+    t_fare_amount AS fare_amount, t_surcharge AS surcharge, t_mta_tax AS mta_tax, t_tip_amount AS tip_amount,
+    t_tolls_amount AS tolls_amount, t_total_amount AS total_amount,
+    CAST(t_pickup_datetime AS DATE) AS trip_date, CAST(hour(t_pickup_datetime) AS INTEGER) AS trip_hour,
+    CAST(dayofweek(t_pickup_datetime) + 1 AS INTEGER) AS trip_day_of_week
+  FROM trip_annotated WHERE stop_stage = 0)"""
+
+
+def _band_sql(col: str, bands) -> str:
+    *steps, last = bands
+    whens = " ".join(f"WHEN {col} {op} {v} THEN '{label}'" for op, v, label in steps)
+    return f"CASE WHEN {col} IS NULL THEN NULL {whens} ELSE '{last}' END"
+
+
+def _weather_annotated_sql() -> str:
+    from feedcraft.functions.bands import RAIN_BANDS, SNOW_BANDS, TEMPERATURE_BANDS
+
+    measures = ", ".join(
+        f"TRY_CAST(CASE WHEN {m} = 'T' THEN '0.0001' ELSE {m} END AS DECIMAL(14,4)) AS {m}" for m in WEATHER_MEASURES
+    )
+    s1 = " AND ".join(f"coalesce({c} >= 0, false)" for c in WEATHER_NON_NEGATIVE)
+    r1 = "list_filter([" + ", ".join(
+        f"CASE WHEN coalesce({c} < 0, false) THEN '{c} is negative' END" for c in WEATHER_NON_NEGATIVE
+    ) + "], lambda x: x IS NOT NULL)"
+    return f"""
+weather_typed AS (
+  SELECT CASE WHEN regexp_full_match(date, '\\d{{1,2}}-\\d{{1,2}}-\\d{{4}}')
+              THEN CAST(try_strptime(date, '%d-%m-%Y') AS DATE) END AS weather_date, {measures}
+  FROM weather_days),
+weather_annotated AS (
+  SELECT *,
+    CASE WHEN NOT ({s1}) THEN 1
+         WHEN NOT coalesce(minimumtemperature < maximumtemperature, false) THEN 2 ELSE 0 END AS stop_stage,
+    {r1} AS r1,
+    CASE WHEN coalesce(minimumtemperature >= maximumtemperature, false)
+         THEN ['minimumtemperature is not < maximumtemperature'] ELSE [] END AS r2
+  FROM weather_typed),
+weather_accepted AS (
+  SELECT weather_date, maximumtemperature, minimumtemperature, averagetemperature, precipitation, snowfall, snowdepth,
+    {_band_sql("averagetemperature", TEMPERATURE_BANDS)} AS temperature_condition,
+    {_band_sql("snowfall", SNOW_BANDS)} AS snowfall_condition,
+    {_band_sql("snowdepth", SNOW_BANDS)} AS snowdepth_condition,
+    {_band_sql("precipitation", RAIN_BANDS)} AS rain_condition
+  FROM weather_annotated WHERE stop_stage = 0),
+enriched AS (
+  SELECT t.*, w.* FROM trip_accepted t LEFT JOIN weather_accepted w ON t.trip_date = w.weather_date)"""
+
+
+FEEDS_SQL_PRELUDE = "WITH " + _trip_annotated_sql().strip() + "," + _weather_annotated_sql()

@@ -45,3 +45,11 @@ def word_counts(df: DataFrame, column: str = "value", separator: str = " ",
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return word_counts(read_table(spark, folder, "documents"), "text")
+
+
+# ------------------------------------------------------------ reference SQL
+
+WORD_COUNT_SQL = """
+WITH t AS (SELECT unnest(string_split(text, ' ')) AS piece FROM documents WHERE text IS NOT NULL),
+c AS (SELECT lower(regexp_replace(piece, '[^a-zA-Z0-9]', '', 'g')) AS lower_cased FROM t)
+SELECT lower_cased, count(*) AS count FROM c WHERE lower_cased <> '' GROUP BY 1"""

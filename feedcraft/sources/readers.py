@@ -37,8 +37,14 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header and inferred column types; no null marker, so ``NA`` stays text."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    """CSV with a header and inferred column types; no null marker, so ``NA`` stays text.
+
+    Quoted fields may hold commas, doubled quotes and line breaks.
+    """
+    return (
+        spark.read.option("header", True).option("inferSchema", True)
+        .option("multiLine", True).option("escape", '"').csv(path)
+    )
 
 
 def read_csv_typed(
@@ -64,7 +70,7 @@ def read_json_typed(spark: SparkSession, path: str, ddl: str, date_format: str)
     Values may be JSON numbers or the same numbers written as JSON text; both
     are read as text and cast to the declared type, unparseable values NULL.
     """
-    schema = T.StructType.fromDDL(ddl) if hasattr(T.StructType, "fromDDL") else T._parse_datatype_string(ddl)
+    schema = T.StructType.fromDDL(ddl)
     raw = spark.read.schema(_text_twin(schema)).json(path)
     cols = []
     for f in schema.fields:
