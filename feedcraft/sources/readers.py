@@ -91,7 +91,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file with its whole text in ``content``; the path is not returned."""
-    return spark.read.option("wholetext", True).text(path).select(F.col("value").alias("content"))
+    return spark.read.text(path, wholetext=True).select(F.col("value").alias("content"))
 
 
 def read_positional_csv(spark: SparkSession, path: str, width: int, keep: dict[int, str]) -> DataFrame:
