@@ -17,9 +17,15 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """CSV with a header line in every file."""
+    """CSV with a header line in every file; text keeps its leading and trailing blanks."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
