@@ -47,7 +47,7 @@ def approx_daily_log_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return daily_hosts(parse_access_log(load_log_lines(spark, folder)))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 def _fields_sql() -> str:
     """The log pattern with only the four wanted groups capturing (DuckDB extracts groups 0-9 only)."""

@@ -130,7 +130,7 @@ def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return daily_active_users(load_clicks(spark, folder))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 VALID_CLICKS_CTE = """
 clicks AS (

@@ -198,7 +198,7 @@ def weather_demand_regression_query(spark: SparkSession, folder: str) -> DataFra
     return least_squares(daily_trip_weather_query(spark, folder), "trips", REGRESSORS)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 def _from_enriched(select: str) -> str:
     return TR.FEEDS_SQL_PRELUDE + "\n" + select

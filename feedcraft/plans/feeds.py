@@ -234,7 +234,7 @@ def weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merge_latest_readings(spark, scratch_dir(spark, "weather_current"), with_arrival_order(weather))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 def _shown(c: str) -> str:
     return f"CASE WHEN stop_stage = 3 THEN CAST(t_{c} AS VARCHAR) ELSE {c} END AS {c}" if c in {

@@ -129,7 +129,7 @@ def flights_parquet_read(spark: SparkSession, folder: str) -> DataFrame:
     return read_flights_by_carrier(spark, path)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 _SLASH_DATE = ("CASE WHEN regexp_full_match(FL_DATE, '\\d{1,2}/\\d{1,2}/\\d{4}') "
                "THEN CAST(try_strptime(FL_DATE, '%m/%d/%Y') AS DATE) END")

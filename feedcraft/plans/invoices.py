@@ -167,7 +167,7 @@ def cancellation_share_query(spark: SparkSession, folder: str) -> DataFrame:
     return cancellation_share(load_invoices(spark, folder))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 _VALUE = "CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(20,6))"
 _DATE = ("CASE WHEN regexp_full_match(InvoiceDate, '\\d{2}-\\d{2}-\\d{4} \\d{1,2}\\.\\d{2}') "

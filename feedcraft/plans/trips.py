@@ -272,7 +272,7 @@ def read_rejects(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # DuckDB statements over tables registered under their feed names, used by the
 # tests to check the Spark jobs.  Layouts are pinned with regular expressions
 # where DuckDB's parsers are looser than the documented formats.

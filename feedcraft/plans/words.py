@@ -47,7 +47,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return word_counts(read_table(spark, folder, "documents"), "text")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 WORD_COUNT_SQL = """
 WITH t AS (SELECT unnest(string_split(text, ' ')) AS piece FROM documents WHERE text IS NOT NULL),

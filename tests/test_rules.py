@@ -13,6 +13,7 @@ from feedcraft.plans.words import word_counts
 
 
 def trip(**over):
+    """A made-up trip row, all text, valid unless ``over`` changes it."""
     row = {c: "1" for c in TR.TRIP_COLUMNS}
     row.update(vendor_id="VNA", pickup_datetime="2023-01-09 20:45:25", dropoff_datetime="2023-01-09 20:52:25",
                trip_distance="0.7")

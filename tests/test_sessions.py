@@ -12,7 +12,7 @@ from feedcraft.plans.clickstream import load_clicks
 
 
 def walk(rows, gap, cap):
-    """Reference: sort each user's clicks and start a session on a long gap or a full cap."""
+    """Expected: sort each user's clicks and start a session on a long gap or a full cap."""
     by_user = defaultdict(list)
     for user, ts in rows:
         if user is not None and ts is not None:
