@@ -51,78 +51,69 @@ def source_targets(sources: DataFrame, repeats: int = REPEATS) -> DataFrame:
         rate, held = (total - supplied) / weight, count
 
 
-def _log_factorial(n: Column) -> Column:
-    """Natural logarithm of n!, by Stirling's series from 7 on."""
-    m = n + 7.0
-    series = m * F.log(m) - m + 0.5 * F.log(2 * math.pi * m) + 1 / (12 * m) - 1 / (360 * m * m * m)
-    return series - F.log((n + 1) * (n + 2) * (n + 3) * (n + 4) * (n + 5) * (n + 6) * (n + 7.0))
+def _log_factorial(n: str) -> str:
+    """SQL for the natural logarithm of n!, by Stirling's series from 7 on."""
+    m = f"({n} + 7D)"
+    series = f"({m} + 0.5D) * ln({m}) - {m} + {0.5 * math.log(2 * math.pi)}D + 1 / (12 * {m}) - 1 / (360 * {m} * {m} * {m})"
+    return f"({series} - ln({' * '.join(f'({n} + {i}D)' for i in range(1, 8))}))"
 
 
-def _hypergeometric(good: Column, total: Column, draws: Column, chance: Column) -> Column:
-    """Of ``draws`` from ``total`` blocks, how many are among the ``good`` ones; ``chance`` picks the quantile.
+def _log_ways(n: str, k: str) -> str:
+    return f"({_log_factorial(n)} - {_log_factorial(k)} - {_log_factorial(f'({n} - {k})')})"
+
+
+def _hypergeometric(good: str, total: str, draws: str, chance: str) -> str:
+    """SQL for how many of ``draws`` from ``total`` blocks are ``good`` ones; ``chance`` picks the quantile.
 
     The sum runs over ten standard deviations to both sides; what lies beyond is less than a double resolves.
     """
-    ways = lambda n, k: _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
-    share = good / F.greatest(total, F.lit(1))
-    reach = 10 * F.sqrt(F.greatest(draws * share * (1 - share), F.lit(0))) + 10
-    low = F.greatest(F.lit(0), draws - (total - good), F.floor(draws * share - reach)).cast("long")
-    high = F.least(good, draws, F.ceil(draws * share + reach)).cast("long")
-    odds = lambda k: F.exp(ways(good, k) + ways(total - good, draws - k) - ways(total, draws))
-    return F.aggregate(
-        F.sequence(low, F.greatest(low, high)),
-        F.struct(F.lit(0.0).alias("below"), low.alias("pick")),
-        lambda so_far, k: F.struct(
-            (so_far["below"] + odds(k)).alias("below"),
-            F.when(so_far["below"] < chance, k).otherwise(so_far["pick"]).alias("pick"),
-        ),
-        lambda so_far: so_far["pick"],
-    )
-
-
-def _chance(*parts: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*parts), F.lit(1 << 52)) / float(1 << 52)
+    share = f"({good} / greatest({total}, 1))"
+    reach = f"(10 * sqrt(greatest({draws} * {share} * (1 - {share}), 0D)) + 10)"
+    low = f"greatest(0L, {draws} - ({total} - {good}), bigint(floor({draws} * {share} - {reach})))"
+    high = f"least({good}, {draws}, bigint(ceil({draws} * {share} + {reach})))"
+    odds = f"exp({_log_ways(good, 'k')} + {_log_ways(f'({total} - {good})', f'({draws} - k)')} - all_ways)"
+    return f"""aggregate(
+        sequence({low}, {high}),
+        named_struct('below', 0D, 'pick', {low}),
+        (so_far, k) -> transform(array({_log_ways(total, draws)}), all_ways -> named_struct(
+            'below', so_far.below + {odds}, 'pick', if(so_far.below < {chance}, k, so_far.pick)))[0],
+        so_far -> so_far.pick)"""
+
+
+def _dealt(seed: int) -> Column:
+    """Blocks of each source that go to the lower half of a node's shards, source after source."""
+    chance = f"(pmod(xxhash64({seed}, low, high, quota.source), {1 << 52}L) / {float(1 << 52)}D)"
+    drawn = _hypergeometric("quota.blocks", "deal.total", "deal.draws", chance)
+    return F.expr(f"""aggregate(
+        quotas,
+        named_struct('total', total, 'draws', bigint(total * (middle - low) div (high - low)), 'lower', cast(array() AS array<bigint>)),
+        (deal, quota) -> transform(array({drawn}), drawn -> named_struct(
+            'total', deal.total - quota.blocks, 'draws', deal.draws - drawn, 'lower', concat(deal.lower, array(drawn))))[0],
+        deal -> deal.lower)""")
+
+
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is worked out once, however often later columns use it."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
 def shard_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """For each ``source``, how many of its ``blocks`` the shards up to each one take in all, as array ``ends``."""
-    quotas = F.array_sort(F.collect_list(F.struct("source", "blocks")))
-    nodes = sources.agg(quotas.alias("quotas")).select(F.lit(0).alias("low"), F.lit(shards).alias("high"), "quotas")
+    nodes = sources.agg(F.array_sort(F.collect_list(F.struct("source", "blocks"))).alias("quotas"))
+    nodes = nodes.selectExpr("0 AS low", f"{shards} AS high", "quotas")
     for _ in range(math.ceil(math.log2(shards))):
-        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-        total = F.aggregate("quotas", F.lit(0).cast("long"), lambda n, q: n + q["blocks"])
-        nodes = nodes.withColumn("middle", middle).withColumn("total", total)
-        # A shard's number of blocks depends on nothing but its place, so both halves come out whole.
-        draws = F.floor(F.col("total") * (F.col("middle") - F.col("low")) / (F.col("high") - F.col("low")))
-        dealt = F.aggregate(
-            "quotas",
-            F.struct(F.col("total").alias("total"), draws.cast("long").alias("draws"), F.array().cast("array<long>").alias("left")),
-            lambda deal, q: _deal(deal, _hypergeometric(
-                q["blocks"], deal["total"], deal["draws"], _chance(F.lit(seed), F.col("low"), F.col("high"), q["source"])
-            ), q["blocks"]),
-            lambda deal: deal["left"],
-        )
-        nodes = nodes.withColumn("left", dealt)
-        half = lambda blocks: F.zip_with("quotas", "left", lambda q, n: F.struct(q["source"].alias("source"), blocks(q, n).alias("blocks")))
-        leaf = F.col("high") - F.col("low") == 1
-        halves = F.array(
-            F.struct(F.col("low").alias("low"), F.when(leaf, F.col("high")).otherwise(F.col("middle")).alias("high"),
-                     F.when(leaf, F.col("quotas")).otherwise(half(lambda q, n: n)).alias("quotas")),
-            F.struct(F.when(leaf, F.col("high")).otherwise(F.col("middle")).alias("low"), F.col("high").alias("high"),
-                     half(lambda q, n: q["blocks"] - n).alias("quotas")),
-        )
-        nodes = nodes.select(F.explode(halves).alias("node")).select("node.*").where("low < high")
+        nodes = nodes.withColumn("middle", F.expr("(low + high + 1) div 2").cast("int"))
+        nodes = _once(nodes, "total", F.expr("aggregate(quotas, 0L, (n, quota) -> n + quota.blocks)"))
+        # One shard alone is its own lower half; the upper half is empty then and goes.
+        halves = F.expr("""array(
+            named_struct('low', low, 'high', middle, 'quotas',
+                zip_with(quotas, lower, (quota, n) -> named_struct('source', quota.source, 'blocks', n))),
+            named_struct('low', middle, 'high', high, 'quotas',
+                zip_with(quotas, lower, (quota, n) -> named_struct('source', quota.source, 'blocks', quota.blocks - n))))""")
+        nodes = _once(nodes, "lower", _dealt(seed)).select(F.explode(halves).alias("node")).select("node.*").where("low < high")
     leaves = nodes.select("low", F.explode("quotas").alias("quota")).select("low", "quota.*")
     upto = F.sum("blocks").over(Window.partitionBy("source").orderBy("low"))
-    ends = leaves.withColumn("end", upto).groupBy("source").agg(F.array_sort(F.collect_list("end")).alias("ends"))
-    return ends
-
-
-def _deal(deal: Column, drawn: Column, blocks: Column) -> Column:
-    return F.struct(
-        (deal["total"] - blocks).alias("total"), (deal["draws"] - drawn).alias("draws"),
-        F.concat(deal["left"], F.array(drawn)).alias("left"),
-    )
+    return leaves.withColumn("end", upto).groupBy("source").agg(F.array_sort(F.collect_list("end")).alias("ends"))
 
 
 def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = REPEATS, shards: int = SHARDS,
@@ -167,10 +158,14 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int =
         start = use * F.col("source_size") + F.col("start")
         words = F.least(F.col("size"), F.round(F.col("target")).cast("long") - start)
         turn = F.pmod(F.floor(start / block) * step, F.greatest("blocks", F.lit(1)))
-        shard = F.size(F.filter("ends", lambda end: end <= turn))
-        return F.struct(words.alias("words"), shard.alias("shard"), F.xxhash64("place", use).alias("place"))
+        return F.struct(words.alias("words"), turn.alias("turn"), F.xxhash64("place", use).alias("place"))
+
+    def in_shard(copy: Column) -> Column:
+        shard = F.size(F.filter("ends", lambda end: end <= copy["turn"]))
+        return F.struct(copy["words"].alias("words"), shard.alias("shard"), copy["place"].alias("place"))
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), copy), lambda c: c["words"] > 0)
+    copies = F.transform(copies, in_shard)
     return line.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
