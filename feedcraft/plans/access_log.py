@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcraft.functions.text import access_log_field, url_origin
+from feedcraft.functions.text import ACCESS_LOG_PARTS, access_log_fields, url_origin
 from feedcraft.sources.readers import read_table
 
 LOG_DATE_PATTERN = "dd/MMM/yyyy"
@@ -17,7 +17,7 @@ def load_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_access_log(lines: DataFrame, column: str = "value") -> DataFrame:
     """``ip, date, request, referrer`` per line; all empty strings when a line does not match."""
-    return lines.select(*[access_log_field(column, f).alias(f) for f in ("ip", "date", "request", "referrer")])
+    return lines.select(*[value.alias(name) for name, value in access_log_fields(column).items()])
 
 
 def referrer_counts(parsed: DataFrame) -> DataFrame:
@@ -29,13 +29,16 @@ def referrer_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def daily_hosts(parsed: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct client hosts per calendar day written in the line."""
+def daily_hosts(parsed: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct client hosts per calendar day written in the line.
+
+    A sketch of ``2 ** sketch_bits`` registers errs by less than 1%, and hardly ever on small counts.
+    """
     day = F.try_to_date(F.substring("date", 1, 11), LOG_DATE_PATTERN)
     return (
         parsed.where(F.col("ip") != "")
         .groupBy(day.alias("log_date"))
-        .agg(F.approx_count_distinct("ip", relative_error).alias("hosts"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip", sketch_bits)).alias("hosts"))
     )
 
 
@@ -49,25 +52,16 @@ def approx_daily_log_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------ expected-result SQL
 
-def _fields_sql() -> str:
-    """The log pattern with only the four wanted groups capturing (DuckDB extracts groups 0-9 only)."""
-    from feedcraft.functions.text import ACCESS_LOG_FIELDS, ACCESS_LOG_PATTERN
-
-    wanted = sorted(ACCESS_LOG_FIELDS.values())
-    out, group = [], 0
-    for i, ch in enumerate(ACCESS_LOG_PATTERN):
-        if ch == "(" and (i == 0 or ACCESS_LOG_PATTERN[i - 1] != "\\"):
-            group += 1
-            out.append("(" if group in wanted else "(?:")
-        else:
-            out.append(ch)
-    pattern = "".join(out).replace("'", "''")
-    return ", ".join(
-        f"regexp_extract(value, '{pattern}', {wanted.index(g) + 1}) AS {name}" for name, g in ACCESS_LOG_FIELDS.items()
-    )
-
-
-ACCESS_LOG_TABLE_SQL = f"SELECT {_fields_sql()} FROM access_log_lines"
+_PARTS_MATCH = " AND ".join(
+    f"regexp_full_match(p[{i}], '{form}')" for i, form in enumerate(ACCESS_LOG_PARTS.values(), 1)
+)
+ACCESS_LOG_TABLE_SQL = f"""
+SELECT CASE WHEN ok THEN p[1] ELSE '' END AS ip,
+       CASE WHEN ok THEN p[4][2:] || ' ' || p[5][:5] ELSE '' END AS date,
+       CASE WHEN ok THEN p[7] ELSE '' END AS request,
+       CASE WHEN ok THEN p[11][2:-2] ELSE '' END AS referrer
+FROM (SELECT p, coalesce({_PARTS_MATCH} AND starts_with(p[12], '"'), false) AS ok
+      FROM (SELECT string_split(value, ' ') AS p FROM access_log_lines))"""
 REFERRER_REPORT_SQL = f"""
 WITH p AS ({ACCESS_LOG_TABLE_SQL})
 SELECT CASE WHEN len(string_split(referrer, '/')) >= 3

@@ -82,12 +82,12 @@ def top_users(monthly: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def daily_active_users(clicks: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct users per click date (HyperLogLog++, mergeable across partitions)."""
+def daily_active_users(clicks: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct users per click date, by mergeable sketches that err by less than 1%."""
     return (
         clicks.where(S.is_valid_click())
         .groupBy(F.to_date("click_ts").alias("click_date"))
-        .agg(F.approx_count_distinct("user_id", relative_error).alias("active_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).alias("active_users"))
     )
 
 

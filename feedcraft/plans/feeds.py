@@ -224,8 +224,10 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing is stored there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise  # a table that is there but cannot be read must not be replaced
 
 
 def weather_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,13 +41,18 @@ def write_parquet_partitioned(df: DataFrame, path: str, keys: Sequence[str]) ->
     splits a key value holding a large share of the rows over several tasks
     instead of funnelling it through one.
     """
-    df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
+    writer = df.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*keys).parquet(path)
 
 
 def write_json_partitioned(df: DataFrame, path: str, keys: Sequence[str], max_records_per_file: int) -> None:
-    """JSON lines in one directory per key combination, no file above ``max_records_per_file`` rows."""
+    """JSON lines in one directory per key combination, no file above ``max_records_per_file`` rows.
+
+    Rows are first clustered by the keys, as for Parquet, so that a directory gets few files.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *keys).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*keys)
         .option("maxRecordsPerFile", max_records_per_file)
         .json(path)

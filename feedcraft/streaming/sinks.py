@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,20 @@ def read_keyed_snapshot(spark: SparkSession, path: str, keys: Sequence[str], val
     return rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
 
 
+def batch_summaries(
+    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], path: str, checkpoint: str
+) -> DataStreamWriter:
+    """A summary of each micro-batch, written to ``path/batch_id=N`` (idempotent on replay).
+
+    No state is kept between batches, so no row can come too late; readers add the summaries up.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+    return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+
 def run_to_end(writer: DataStreamWriter):
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
     query = writer.trigger(availableNow=True).start()

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedcraft.plans import trips as TR
-from feedcraft.streaming.sinks import append_files, keyed_snapshot, read_keyed_snapshot, run_to_end
+from feedcraft.streaming.sinks import append_files, batch_summaries, run_to_end
 
 TRIP_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TR.TRIP_COLUMNS])
-LATENESS = "3 days"  # rows may arrive up to three days after younger rows
 
 
 def read_trip_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
@@ -49,24 +48,19 @@ def enrich_trip_stream(spark: SparkSession, source: str, weather_raw: DataFrame,
     return path
 
 
-def hourly_pickups_stream(spark: SparkSession, source: str, out_dir: str, lateness: str = LATENESS,
-                          fmt: str = "parquet") -> str:
-    """Accepted trips per one-hour pickup window, kept current as rows (even late ones) arrive.
-
-    The watermark lets state for an hour be dropped once no row for it can
-    still arrive, so state stays bounded by the lateness allowance.
-    """
+def hourly_pickups_stream(spark: SparkSession, source: str, out_dir: str, fmt: str = "parquet") -> str:
+    """Accepted trips per one-hour pickup window of each micro-batch, however late its rows arrive."""
     trips = TR.validate_trips(read_trip_stream(spark, source, fmt)).accepted
-    counts = (
-        trips.withWatermark("pickup_datetime", lateness)
-        .groupBy(F.window("pickup_datetime", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select(F.col("window.start").alias("window_start"), "trips")
-    )
+
+    def hourly(batch: DataFrame) -> DataFrame:
+        counts = batch.groupBy(F.window("pickup_datetime", "1 hour")).agg(F.count(F.lit(1)).alias("trips"))
+        return counts.select(F.col("window.start").alias("window_start"), "trips")
+
     path = f"{out_dir}/hourly"
-    run_to_end(keyed_snapshot(counts, path, f"{out_dir}/_checkpoints/hourly"))
+    run_to_end(batch_summaries(trips, hourly, path, f"{out_dir}/_checkpoints/hourly"))
     return path
 
 
 def read_hourly_pickups(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed_snapshot(spark, path, ["window_start"], ["trips"])
+    """Accepted trips per hour over all micro-batches."""
+    return spark.read.parquet(path).groupBy("window_start").agg(F.sum("trips").alias("trips"))

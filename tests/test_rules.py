@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedcraft.functions.bands import rain_band, snow_band, temperature_band
 from feedcraft.functions.categories import normalize_category
-from feedcraft.functions.text import access_log_field
+from feedcraft.functions.text import access_log_fields
 from feedcraft.operators import quality as Q
 from feedcraft.operators.schema import MissingColumnsError, require_columns
 from feedcraft.plans import trips as TR
@@ -92,7 +92,7 @@ def test_words_fuse_across_newline_and_drop_accents(spark):
 
 def test_unmatched_log_line_gives_empty_fields(spark):
     df = spark.createDataFrame([("ERROR worker 12 stalled",)], "value string")
-    assert df.select(access_log_field("value", "referrer").alias("r")).first().r == ""
+    assert df.select(access_log_fields("value")["referrer"].alias("r")).first().r == ""
 
 
 def test_one_scan_per_validation_output(spark, sf_small):
