@@ -34,6 +34,7 @@ DROPPED = "dropped"
 VERDICT = "_verdict"
 REASONS = "_reasons"
 STOP_STAGE = "_stop_stage"
+HOLDS = "_holds"
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,8 @@ def annotate(df: DataFrame, stages: Sequence[Stage], on_null: str = "drop") -> D
     reasons = F.array().cast("array<string>")
     for i in reversed(range(len(stages))):
         reasons = F.when(F.col(STOP_STAGE) == i, stage_reasons[i]).otherwise(reasons)
-    staged = df.withColumn(STOP_STAGE, stop)
+    # Accepted rows are filtered by the plain conjunction, so that the filter holds each rule once.
+    staged = df.withColumns({STOP_STAGE: stop, HOLDS: reduce(lambda a, b: a & b, stage_ok, F.lit(True))})
     return staged.withColumn(REASONS, reasons).withColumn(
         VERDICT,
         F.when(F.col(STOP_STAGE) == len(stages), F.lit(ACCEPTED))
@@ -131,7 +133,7 @@ def annotate(df: DataFrame, stages: Sequence[Stage], on_null: str = "drop") -> D
 
 
 def accepted_rows(annotated: DataFrame, columns: Sequence[Column]) -> DataFrame:
-    return annotated.where(F.col(VERDICT) == ACCEPTED).select(*columns)
+    return annotated.where(F.col(HOLDS)).select(*columns)
 
 
 def rejected_rows(

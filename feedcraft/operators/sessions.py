@@ -14,10 +14,12 @@ cap), so they are built from ordinary window functions and aggregates:
    all clicks is therefore spread over many tasks instead of one.
 2. **Cap inside islands.**  An island shorter than ``cap`` is one session
    starting at its first click, which is the common case and needs no more
-   work.  Only islands spanning ``cap`` or more are folded: their distinct
-   seconds, sorted, are walked once with ``aggregate`` to find the session
-   starts (each start is the first click at least ``cap`` after the previous
-   start).
+   work.  In a longer one the next session starts at the first click at least
+   ``cap`` after the last start.  Each of its days is summed up on its own: for
+   every click that may open the day's first session, where the day's last one
+   starts.  A walk over these summaries tells which start each day begins with,
+   and the days are then cut into sessions independently.  A user who never
+   pauses is thus spread over as many tasks as there are days.
 3. **Ids.**  A session id is the MD5 of its first click's wall-clock time
    (``yyyy-MM-dd'T'HH:mm:ss.SSS`` plus ``Z``) followed by the user id.
 
@@ -27,6 +29,10 @@ session columns; every input row comes out once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,12 +85,55 @@ def with_gaps(clicks: DataFrame, gap: int, bucket_seconds: int = DAY_SECONDS) ->
     joined = local.join(summary, ["user_id", _DAY])
     return joined.withColumn("gap", F.coalesce(F.col(_LGAP), F.col("_first_gap"))).withColumn(
         _ISLAND, F.col("_island_base") + F.col(_LBREAKS)
-    ).drop(_LGAP, _LBREAKS, "_first_gap", "_island_base", _DAY)
+    ).drop(_LGAP, _LBREAKS, "_first_gap", "_island_base")
+
+
+def _entering_starts(days: DataFrame, cap: int) -> DataFrame:
+    """For each day of an island, the session start that its first click finds.
 
+    ``days`` has the sorted distinct seconds of one user, island and day in each row, and the island's first
+    second.
+    """
 
-def _session_starts(secs: Column, cap: int) -> Column:
-    """Session starts of one island from its sorted distinct seconds."""
-    zero = F.struct(secs[0].alias("last"), F.array(secs[0]).alias("starts"))
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            openers, lasts = [], []
+            for secs in batch.pop("_secs"):
+                following = np.searchsorted(secs, secs + cap)
+                last = np.where(following < len(secs), following, np.arange(len(secs)))
+                while not np.array_equal(last, last[last]):
+                    last = last[last]
+                # A start before the day ends less than a cap after the day's first click.
+                reached = secs[last[: following[0] + 1]]
+                differs = np.append(reached[1:] != reached[:-1], True)
+                openers.append(secs[: following[0] + 1][differs])
+                lasts.append(reached[differs])
+            yield batch.assign(_openers=openers, _lasts=lasts)
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        island, start = None, 0
+        for batch in batches:
+            entering = []
+            for user, number, opened, openers, lasts in zip(
+                batch["user_id"], batch["_island"], batch["_opened"], batch["_openers"], batch["_lasts"]
+            ):
+                if island != (user, number):
+                    island, start = (user, number), opened
+                entering.append(start)
+                at = np.searchsorted(openers, start + cap)
+                if at < len(openers):
+                    start = lasts[at]
+            yield batch[["user_id", "_island", "_day"]].assign(_entering=entering)
+
+    key = f"user_id string, {_ISLAND} long, {_DAY} long"
+    summaries = days.mapInPandas(summarise, f"{key}, _opened long, _openers array<long>, _lasts array<long>")
+    in_order = summaries.repartition("user_id", _ISLAND).sortWithinPartitions("user_id", _ISLAND, _DAY)
+    return in_order.mapInPandas(walk, f"{key}, _entering long")
+
+
+def _session_starts(entering: Column, secs: Column, cap: int) -> Column:
+    """The start that a day begins with and those within it, from its sorted distinct seconds."""
+    zero = F.struct(entering.alias("last"), F.array(entering).alias("starts"))
 
     def step(acc: Column, x: Column) -> Column:
         opened = F.struct(x.alias("last"), F.concat(acc["starts"], F.array(x)).alias("starts"))
@@ -105,20 +154,23 @@ def sessionize(clicks: DataFrame, gap: int = 3600, cap: int = 7200,
     NULL for clicks with a NULL user or time.
     """
     gapped = with_gaps(clicks, gap, bucket_seconds)
+    keys = ["user_id", _ISLAND, _DAY]
     island_w = Window.partitionBy("user_id", _ISLAND)
-    spans = gapped.withColumn("_i_first", F.min(_SEC).over(island_w)).withColumn(
-        "_i_last", F.max(_SEC).over(island_w)
+    spans = (
+        gapped.groupBy(*keys).agg(F.min(_SEC).alias("_first"), F.max(_SEC).alias("_last"))
+        .withColumn("_opened", F.min("_first").over(island_w))
+        .withColumn("_long", F.max("_last").over(island_w) - F.col("_opened") >= cap)
+    )
+    short = spans.where(~F.col("_long")).select(*keys, F.array("_opened").alias("_starts"))
+    days = gapped.select(*keys, _SEC).join(spans.where("_long").select(*keys, "_opened"), keys).groupBy(*keys).agg(
+        F.first("_opened").alias("_opened"), F.array_sort(F.collect_set(_SEC)).alias("_secs")
     )
-    is_long = F.col("_i_last") - F.col("_i_first") >= cap
-    short = spans.where(~is_long).withColumn("_start", F.col("_i_first"))
-    long_clicks = spans.where(is_long)
-    starts = long_clicks.groupBy("user_id", _ISLAND).agg(
-        _session_starts(F.array_sort(F.collect_set(_SEC)), cap).alias("_starts")
+    long = days.join(_entering_starts(days, cap), keys).select(
+        *keys, _session_starts(F.col("_entering"), F.col("_secs"), cap).alias("_starts")
     )
-    long = long_clicks.join(starts, ["user_id", _ISLAND]).withColumn(
+    assigned = gapped.join(short.unionByName(long), keys).withColumn(
         "_start", _latest_at_or_before(F.col("_starts"), F.col(_SEC))
-    ).drop("_starts")
-    assigned = short.unionByName(long)
+    )
     session_id = F.md5(F.concat(wall_clock_format(F.timestamp_seconds("_start")), F.col("user_id")))
     activity = F.when(F.col("gap") <= gap, F.col("gap")).otherwise(F.lit(0)).cast("bigint")
     sessions = assigned.select("user_id", session_id.alias("session_id"), "click_ts", activity.alias("activity_time"))

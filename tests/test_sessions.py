@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -76,6 +77,22 @@ def test_gap_boundaries_and_invalid_rows(spark):
     assert all(r.session_id is None and r.activity_time is None for r in by[None] + by["d"])
 
 
+@pytest.mark.parametrize("cap", [900, 7200, 100_000, 300_000])
+def test_users_who_never_pause(spark, cap):
+    # Made-up clicks over nine days without a pause: one user at irregular times, one every 50 seconds.
+    rng = random.Random(cap)
+    times = {"u1": [], "u2": list(range(0, 9 * 86_400, 50))}
+    at = 0
+    while at < 9 * 86_400:
+        times["u1"].append(at)
+        at += rng.choice([0, 1, 7, 300, 1700, 3599])
+    rows = [(user, at + 1_700_000_000) for user, some in times.items() for at in some]
+    clicks = spark.createDataFrame(rows, "user_id string, at long").select("user_id", F.timestamp_seconds("at").alias("click_ts"))
+    got = S.sessionize(clicks, 3600, cap).collect()
+    want = walk([(r.user_id, r.click_ts) for r in clicks.collect()], 3600, cap)
+    assert sorted((r.user_id, r.session_id, r.click_ts, r.activity_time) for r in got) == want
+
+
 def test_session_id_format(spark):
     clicks = S.parse_clicks(spark.createDataFrame([("u1", "2023-01-01 11:00:00")], "user_id string, click_ts string"))
     (row,) = S.sessionize(clicks).collect()
