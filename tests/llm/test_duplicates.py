@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feedcraft.llm import exact_dedup, line_dedup, simhash_dedup, vector_dedup
@@ -83,9 +84,17 @@ def test_near_duplicates_of_odd_rows(spark):
 
 def test_line_hash_counts_every_word(spark):
     lines = ["one", "a b c a", " ".join(["x"] * 300 + ["y", "z"]), " ".join(map(str, range(40_000)))]
-    for line, got in zip(lines, spark.createDataFrame([(x,) for x in lines], "line string").select(line_dedup.line_hash("line")).collect()):
+    rows = spark.createDataFrame(list(enumerate(lines)), "key long, said string")
+    got = {r.key: r.bits for r in line_dedup.line_hashes(rows).collect()}
+    for key, line in enumerate(lines):
         hashes = np.array([xxh64_intdigest(word, 42) for word in line.split()], np.uint64)
-        assert got[0] % (1 << 64) == sum(1 << b for b in range(64) if 2 * int((hashes >> np.uint64(b) & np.uint64(1)).sum()) > len(hashes))
+        assert got[key] % (1 << 64) == sum(1 << b for b in range(64) if 2 * int((hashes >> np.uint64(b) & np.uint64(1)).sum()) > len(hashes))
+
+
+def test_lines_are_normalised_to_words_with_single_blanks(spark):
+    lines = ["  A  b,c - d ", "x y", "é\t1 .", "a ,b", "a, b", "a  ,  b", "...", " ", "a   b"]
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(line_dedup.normalised(F.col("line"))).collect()
+    assert [r[0] for r in got] == [re.sub(r"[\W_]+", " ", x.lower()).strip() for x in lines]
 
 
 def test_one_line_of_each_kind_stays(spark):
