@@ -10,11 +10,16 @@ micro-batch that touches a user:
 * the remaining clicks are emitted as a ``tail`` snapshot with the next
   version number, together with a ``mark`` row carrying that version.
 
+A click that arrives before its user's last final one is kept as a ``late``
+row.  It may join, split or shift sessions that are already stored, so readers
+work out the sessions of such users anew from all their clicks.
+
 The stored table is therefore: every ``final`` row, plus the ``tail`` rows
-of each user's latest version.  It equals the batch result once all input is
-consumed, whatever the batch boundaries, and the state a user holds is
-bounded by the lateness allowance.  Output goes through the exact-once file
-sink, and invalid clicks (NULL user or unparseable time) bypass the state.
+of each user's latest version, with late clicks worked in.  It equals the batch
+result once all input is consumed, whatever the batch boundaries and however
+late a click comes, and the state a user holds is bounded by the lateness
+allowance.  Output goes through the exact-once file sink, and invalid clicks
+(NULL user or unparseable time) bypass the state.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedcraft.functions.dates import wall_clock_format
-from feedcraft.operators.sessions import is_valid_click, parse_clicks
+from feedcraft.operators.sessions import is_valid_click, parse_clicks, sessionize
 from feedcraft.streaming.sinks import append_files, run_to_end
 
 # The per-user step runs in Python workers; ship this module's code with the
@@ -38,7 +43,7 @@ from feedcraft.streaming.sinks import append_files, run_to_end
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLICK_TEXT_SCHEMA = T.StructType([T.StructField("click_ts", T.StringType()), T.StructField("user_id", T.StringType())])
-LATENESS = "3 days"  # clicks arrive at most two days late; the allowance leaves a margin
+LATENESS = "3 days"  # few clicks arrive later than this; each makes readers redo its user's sessions
 
 _STEP_OUT = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -81,7 +86,8 @@ def _session_step(gap: int, cap: int):
         secs = pending
         for pdf in batches:
             secs.extend(int(s) for s in pdf["sec"])
-        secs.sort()
+        late = [s for s in secs if anchor_last is not None and s < anchor_last]
+        secs = sorted(s for s in secs if anchor_last is None or s >= anchor_last)
         watermark = state.getCurrentWatermarkMs() // 1000
         final = [s for s in secs if s < watermark]
         tail = [s for s in secs if s >= watermark]
@@ -91,6 +97,7 @@ def _session_step(gap: int, cap: int):
         state.update((anchor_start, anchor_last, version, tail))
         rows = [(user, s, st, a, "final", version) for s, st, a in done]
         rows += [(user, s, st, a, "tail", version) for s, st, a in open_rows]
+        rows += [(user, s, None, None, "late", version) for s in late]
         rows.append((user, None, None, None, "mark", version))
         yield pd.DataFrame(rows, columns=_STEP_OUT.names)
 
@@ -120,18 +127,24 @@ def session_stream(spark: SparkSession, source: str, out_dir: str, gap: int = 36
     return path
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Current sessions: final rows plus each user's latest tail snapshot."""
+def read_sessions(spark: SparkSession, path: str, gap: int = 3600, cap: int = 7200) -> DataFrame:
+    """Current sessions: final rows and each user's latest tail, worked out anew for users with late clicks.
+
+    ``gap`` and ``cap`` must be those that the stream was started with.
+    """
     valid = spark.read.parquet(f"{path}/valid")
     latest = valid.where(F.col("kind") == "mark").groupBy("user_id").agg(F.max("version").alias("version"))
     tails = valid.where(F.col("kind") == "tail").join(latest, ["user_id", "version"], "left_semi")
-    rows = valid.where(F.col("kind") == "final").unionByName(tails)
-    sessions = rows.select(
+    rows = valid.where(F.col("kind").isin("final", "late")).unionByName(tails.select(valid.columns))
+    late_users = valid.where(F.col("kind") == "late").select("user_id").distinct()
+    in_order = rows.join(late_users, "user_id", "left_anti").select(
         "user_id",
         F.md5(F.concat(wall_clock_format(F.timestamp_seconds("start")), F.col("user_id"))).alias("session_id"),
         F.timestamp_seconds("sec").alias("click_ts"),
         "activity_time",
     )
+    disturbed = rows.join(late_users, "user_id", "left_semi").select("user_id", F.timestamp_seconds("sec").alias("click_ts"))
+    sessions = in_order.unionByName(sessionize(disturbed, gap, cap))
     invalid = spark.read.parquet(f"{path}/invalid").select(
         "user_id", F.lit(None).cast("string").alias("session_id"), F.col("invalid_ts").alias("click_ts"),
         F.lit(None).cast("long").alias("activity_time"),

@@ -1,7 +1,10 @@
 """Streams stopped and restarted between deliveries end equal to the batch jobs."""
 
+import os
 import uuid
 
+import pytest
+
 from feedcraft.plans import trips as TR
 from feedcraft.plans.access_log import parse_access_log, referrer_counts
 from feedcraft.sources.readers import read_table
@@ -60,8 +63,11 @@ def test_hourly_stream_keeps_late_rows(spark, sf_small, tmp_path):
     assert got == want
 
 
-def test_click_session_stream_equals_batch(spark, sf_small, tmp_path):
-    raw = read_table(spark, sf_small, "click_events")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])  # the latter's clicks arrive up to two years late
+def test_click_session_stream_equals_batch(spark, data_root, tables, tmp_path):
+    if not os.path.isdir(os.path.join(data_root, tables)):
+        pytest.skip(f"no tables at {tables}")
+    raw = read_table(spark, os.path.join(data_root, tables), "click_events")
     raw = spark.createDataFrame(raw.collect(), raw.schema)
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     chunks = split_rows(spark, raw, 5)
