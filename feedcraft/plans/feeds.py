@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedcraft.operators import quality as Q
@@ -203,31 +202,28 @@ def merge_latest_readings(spark: SparkSession, table_path: str, delivery: DataFr
 
     Rows of the delivery replace stored rows of the same date, and among
     themselves the last arrival wins; replaying a delivery leaves the table
-    unchanged.  The merged frame is checkpointed before the table is
-    overwritten, since it is computed from that same table.
+    unchanged.  Each merge writes a new version beside the old ones, and the
+    newest complete version is the table, so a failed write changes nothing.
     """
-    incoming = current_weather(delivery).withColumn("_batch", F.lit(1))
-    stored = _read_if_present(spark, table_path)
-    if stored is not None:
-        stored = stored.withColumn("_batch", F.lit(0))
-        merged = latest_per_key(
-            stored.unionByName(incoming), "weather_date", "_batch", TR.WEATHER_MEASURES
-        )
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = incoming.drop("_batch")
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
-
-
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing is stored there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise  # a table that is there but cannot be read must not be replaced
+    merged = current_weather(delivery)
+    complete, newest = _versions(spark, table_path)
+    if complete is not None:
+        stored = spark.read.parquet(f"{table_path}/version={complete}").withColumn("_batch", F.lit(0))
+        both = stored.unionByName(merged.withColumn("_batch", F.lit(1)))
+        merged = latest_per_key(both, "weather_date", "_batch", TR.WEATHER_MEASURES)
+    written = f"{table_path}/version={newest + 1}"
+    merged.write.parquet(written)
+    return spark.read.parquet(written)
+
+
+def _versions(spark: SparkSession, table_path: str) -> tuple[int | None, int]:
+    """The newest complete version of a table, or None, and the newest that was begun, or 0."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(table_path).getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.globStatus(path(f"{table_path}/version=*")) or []
+    begun = sorted(int(status.getPath().getName().split("=")[1]) for status in found)
+    complete = [n for n in begun if files.exists(path(f"{table_path}/version={n}/_SUCCESS"))]
+    return (complete or [None])[-1], (begun or [0])[-1]
 
 
 def weather_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Next week's hourly trip demand from recent demand.
-
-A seasonal average: the expected trips in an hour of next week are the mean
-of the same weekday and hour over the trailing ``weeks`` weeks of accepted
-trips, hours without trips counting as zero.  Demand is first reduced to one
-row per (date, hour), so the model works on at most 24 rows per day however
-many trips there are; the 168 forecast slots are generated by Spark, not the
-driver.
+"""Next week's hourly trip demand from past demand and weather.
+
+All history counts.  For each weekday the usual number of trips is the median
+over all its dates, so that a single extreme day does not shift it, and it is
+spread over the hours as the average day spreads them.  Wet and dry days are
+then compared with what their weekday would lead one to expect, and each
+forecast day is scaled by how wet its time of the year has been.
+
+Demand is first reduced to one row per date and hour, so the model works on at
+most 24 rows per day however many trips there are.
 """
 
 from __future__ import annotations
@@ -15,40 +17,60 @@ from pyspark.sql import functions as F
 
 from feedcraft.plans import trips as TR
 
-HOURS_PER_WEEK = 168
+FORECAST_DAYS = 7
+SEASON_DAYS = 10  # days before and after a date that tell its usual weather
 
 
 def hourly_history(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("trip_date", "trip_hour").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def seasonal_forecast(history: DataFrame, weeks: int = 8, until: str | None = None) -> DataFrame:
-    """``forecast_hour, day_of_week, hour, expected_trips`` for the 168 hours after the last history date.
+def wet_days(weather: DataFrame) -> DataFrame:
+    """``trip_date`` and whether it rained, one row per date with a precipitation reading."""
+    wet = F.max(F.col("precipitation") > 0).alias("wet")
+    return weather.groupBy(F.col("weather_date").alias("trip_date")).agg(wet).where("wet is not null")
+
+
+def demand_forecast(history: DataFrame, wet: DataFrame, until: str | None = None) -> DataFrame:
+    """``forecast_hour, day_of_week, hour, expected_trips`` for the week after the last history date.
 
-    ``until`` (a date text) cuts the history first, for back-testing on a held-out week.
+    ``history`` comes from :func:`hourly_history` and ``wet`` from :func:`wet_days`.  ``until`` (a date text)
+    cuts both first, for tests on a held-out week.  Days without weather readings near their date are not
+    scaled; an empty history gives no rows.
     """
     if until is not None:
-        history = history.where(F.col("trip_date") <= F.lit(until).cast("date"))
-    last = history.agg(F.max("trip_date").alias("_last"))
-    recent = history.crossJoin(F.broadcast(last)).where(
-        F.col("trip_date") > F.date_sub(F.col("_last"), 7 * weeks)
+        history, wet = (df.where(F.col("trip_date") <= F.lit(until).cast("date")) for df in (history, wet))
+    weekday = F.dayofweek("trip_date").alias("day_of_week")
+    totals = history.groupBy("trip_date").agg(F.sum("trips").alias("total"))
+    span = totals.agg(F.min("trip_date").alias("first"), F.max("trip_date").alias("last")).where("last is not null")
+    dates = span.select(F.explode(F.sequence("first", "last")).alias("trip_date"))
+    daily = dates.join(totals, "trip_date", "left").select("trip_date", weekday, F.coalesce("total", F.lit(0)).alias("total"))
+    usual = daily.groupBy("day_of_week").agg(F.median("total").alias("usual"), F.count_if(F.col("total") > 0).alias("days"))
+    shares = history.join(totals, "trip_date").groupBy(weekday, F.col("trip_hour").alias("hour")).agg(
+        F.sum(F.col("trips") / F.col("total")).alias("share")
     )
-    profile = recent.groupBy(F.dayofweek("trip_date").alias("day_of_week"), F.col("trip_hour").alias("hour")).agg(
-        (F.sum("trips") / F.lit(weeks)).alias("expected_trips")
-    )
-    spark = history.sparkSession
-    slots = spark.range(HOURS_PER_WEEK).crossJoin(F.broadcast(last)).select(
-        (F.col("_last").cast("timestamp") + F.make_dt_interval(F.lit(0), F.col("id") + 24, F.lit(0), F.lit(0)))
-        .alias("forecast_hour")
-    )
-    slots = slots.select("forecast_hour", F.dayofweek("forecast_hour").alias("day_of_week"),
-                         F.hour("forecast_hour").alias("hour"))
-    return slots.join(F.broadcast(profile), ["day_of_week", "hour"], "left").select(
-        "forecast_hour", "day_of_week", "hour",
-        F.coalesce(F.col("expected_trips"), F.lit(0.0)).cast("double").alias("expected_trips"),
+
+    compared = daily.join(usual, "day_of_week").where("usual > 0").join(wet, "trip_date")
+    effect = compared.groupBy("wet").agg(F.median(F.col("total") / F.col("usual")).alias("effect"))
+    scaled = wet.join(effect, "wet").select("trip_date", "effect")
+    near = F.explode(F.sequence(F.lit(-SEASON_DAYS), F.lit(SEASON_DAYS))).alias("shift")
+    season = scaled.select("effect", F.dayofyear("trip_date").alias("at"), near).groupBy(
+        F.pmod(F.col("at") + F.col("shift"), F.lit(366)).alias("season")
+    ).agg(F.avg("effect").alias("expected"))
+    whole_year = scaled.agg(F.avg("effect").alias("average"))
+
+    coming = span.select(F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", FORECAST_DAYS))).alias("trip_date"))
+    coming = coming.select("trip_date", weekday, F.pmod(F.dayofyear("trip_date"), F.lit(366)).alias("season"))
+    coming = coming.join(season, "season", "left").crossJoin(whole_year)  # one row
+    slots = coming.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    scale = F.coalesce(F.try_divide("expected", "average"), F.lit(1.0))
+    expected = F.col("usual") * F.col("share") / F.col("days") * scale
+    return slots.join(usual, "day_of_week", "left").join(shares, ["day_of_week", "hour"], "left").select(
+        (F.col("trip_date").cast("timestamp") + F.make_dt_interval(hours=F.col("hour"))).alias("forecast_hour"),
+        "day_of_week", "hour", F.coalesce(expected, F.lit(0.0)).cast("double").alias("expected_trips"),
     )
 
 
 def demand_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
-    trips, _ = TR.load_feeds(spark, folder)
-    return seasonal_forecast(hourly_history(TR.validate_trips(trips).accepted))
+    trips, weather = TR.load_feeds(spark, folder)
+    return demand_forecast(hourly_history(TR.validate_trips(trips).accepted), wet_days(TR.validate_weather(weather).accepted))
