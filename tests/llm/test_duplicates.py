@@ -104,6 +104,28 @@ def test_one_line_of_each_kind_stays(spark):
     assert got == {(1, 0): True, (1, 2): True, (2, 0): False, (2, 1): False, (2, 2): True}
 
 
+def test_groups_of_similar_lines_equal_all_pairs(spark):
+    rng = random.Random(5)
+    words = [f"{rng.choice('bcdfgklm')}{n}" for n in range(400)]
+    lines = [" ".join(rng.choices(words, k=60)) for _ in range(6)]
+    for base in lines[:5]:  # many copies, each with a word or two changed, also of copies
+        family = [base]
+        for _ in range(30):
+            copy = rng.choice(family).split()
+            for _ in range(rng.randint(1, 2)):
+                copy[rng.randrange(60)] = rng.choice(words)
+            family.append(" ".join(copy))
+        lines += family[1:]
+    keyed = spark.createDataFrame(list(enumerate(lines)), "key long, said string")
+    bits = {r.key: r.bits % (1 << 64) for r in line_dedup.line_hashes(keyed).collect()}
+    linked = lambda a, b: (bits[a] ^ bits[b]).bit_count() <= line_dedup.MAX_DISTANCE  # all such pairs here differ in few words
+    want = groups(range(len(lines)), linked)
+    rows = spark.createDataFrame([(i, line, "x") for i, line in enumerate(lines)], DOCS)
+    got = line_dedup.deduplicate_lines(rows).collect()
+    assert {r.doc_id for r in got if r.kept} == {i for i in want if want[i] == i}
+    assert len({(r.group_id, want[r.doc_id]) for r in got}) == len(set(want.values())) == len({r.group_id for r in got})
+
+
 def test_lattice_points_are_nearest():
     x = np.random.default_rng(3).normal(size=(300, 8))
     points = vector_dedup.nearest_e8(x) / 2
