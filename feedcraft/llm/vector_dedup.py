@@ -7,8 +7,9 @@ border still meet.  Vectors that share a cell and a label are compared by cosine
 are joined to candidate groups.  Within each group all members are compared once more, in double precision,
 which gives the exact links, also of pairs that never shared a cell.
 
-Equal vectors are one class and are compared once.  Members are compared by matrix products where they lie;
-what leaves a task is one row per member, never the pairs.
+Equal vectors are one class and are compared once.  The members of a large cell or group are dealt to blocks, and
+every two blocks meet in a task of their own, so that no task holds a whole group.  Members are compared by matrix
+products where they lie; what leaves a task is one row per member, never the pairs.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ THRESHOLD = 0.93
 TABLES, SCALE = 10, 0.9
 SEED = 42
 
-_TILE = 256  # members compared with all others at a time
+_TILE = 256  # members compared with a block at a time
+_ROOT = 10  # a group has one block more for each time that this goes into the root of its size
 
 
 def nearest_e8(x: np.ndarray) -> np.ndarray:
@@ -98,7 +100,7 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each cell of a class, with its unit vector in single precision."""
+    """The cells of each class, with its unit vector in single precision."""
     for batch in batches:
         rows = sorted(batch.to_pylist(), key=lambda row: len(row["unit"]))
         for _, same_length in groupby(rows, key=lambda row: len(row["unit"])):
@@ -108,53 +110,85 @@ def _in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 units = np.stack([np.frombuffer(row["unit"]) for row in part])
                 label = [int.from_bytes(blake2b(row["label"].encode(), digest_size=8).digest(), "little", signed=True) for row in part]
                 found = cells(units).reshape(len(part), -1) ^ np.array(label)[:, None]  # only under one label
-                short = [unit.tobytes() for unit in units.astype(np.float32)]
-                out = [(cell, row["vec_id"], unit) for row, own, unit in zip(part, found, short) for cell in set(own.tolist())]
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays(columns, ["cell", "vec_id", "unit"])
+                columns = [
+                    pa.array([row["vec_id"] for row in part], pa.int64()),
+                    pa.array([list(set(own)) for own in found.tolist()], pa.list_(pa.int64())),
+                    pa.array([unit.tobytes() for unit in units.astype(np.float32)], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["vec_id", "cells", "unit"])
 
 
-def _compare(ids: np.ndarray, units: np.ndarray, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Weight of all other members within the threshold, and the smallest id reachable by such links."""
-    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))  # ids ascend
+def _dealt(members: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
+    """Bring every two members of a group together in one run of rows of one task.
+
+    ``sizes`` has the number of ``members`` of each ``group``.  Both the number of blocks and their size grow with
+    the root of a group's size, and a member goes to as many tasks as its group has blocks.
+    """
+    blocks = (1 + F.floor(F.sqrt("members") / _ROOT)).alias("blocks")
+    large = stored(sizes.select(group, blocks).where("blocks > 1"), "large_groups")
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = members.join(large, group, "left").withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    run = [group, "low", "high", "dimension"]
+    rest = [c for c in members.columns if c not in (group, "vec_id")]
+    met = placed.select(group, low, high, F.length("unit").alias("dimension"), "vec_id", "block", *rest)
+    return met.repartition(group, "low", "high").sortWithinPartitions(*run, "vec_id")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The columns of each run of rows that :func:`_dealt` has brought together: ids, places in either block, and others."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (_, low, high, _), run in groupby(rows, key=lambda row: row[:4]):
+        ids, block, units, *rest = list(zip(*run))[4:]
+        block = np.array(block)
+        yield np.array(ids), np.flatnonzero(block == low), np.flatnonzero(block == high), b"".join(units), *rest
+
+
+def _compare(
+    units: np.ndarray, first: np.ndarray, second: np.ndarray, weights: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the members at the places ``first`` with those at ``second``, which are the same or all others.
+
+    Returns the weight of the other members within the threshold, and the first place reachable by such links.
+    """
+    size, one_block = len(units), np.array_equal(first, second)
+    links, root = np.zeros(size, np.int64), np.arange(size)
+    counted = False
     while True:
         before = root.copy()
-        for start in range(0, len(ids), _TILE):
-            rows = np.arange(start, min(start + _TILE, len(ids)))
-            near = units[rows] @ units.T >= threshold
-            near[rows - start, rows] = True
-            links[rows] = near @ weights - weights[rows]
-            root[rows] = np.where(near, root, len(ids)).min(axis=1)
+        for start in range(0, len(first), _TILE):
+            rows = first[start : start + _TILE]
+            near = units[rows] @ units[second].T >= threshold
+            if one_block:
+                near[np.arange(len(rows)), start + np.arange(len(rows))] = True
+            if not counted:
+                links[rows] += near @ weights[second] - (weights[rows] if one_block else 0)
+                if not one_block:
+                    links[second] += weights[rows] @ near
+            root[rows] = np.minimum(root[rows], np.where(near, root[second], size).min(axis=1, initial=size))
+            root[second] = np.minimum(root[second], np.where(near, root[rows][:, None], size).min(axis=0, initial=size))
+        counted = True
         root = root[root]
         if (root == before).all():
-            return links, ids[root]
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Runs of rows that agree in the first column and have vectors of one length."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for _, group in groupby(rows, key=lambda row: (row[0], len(row[2]))):
-        yield sorted(group)
+            return links, root
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each member of a cell with the one that stands for its group there."""
-    for group in _groups(batches):
-        if len(group) > 1:
-            _, ids, units = zip(*group)
-            ids, units = np.array(ids), np.frombuffer(b"".join(units), np.float32).reshape(len(ids), -1)
-            _, root = _compare(ids, units, np.ones(len(ids), np.int64), THRESHOLD - 1e-5)
-            some = root < ids
-            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(root[some])], ["vec_id", "root"])
+    for ids, first, second, units in _runs(batches):
+        if len(ids) > 1:
+            units = np.frombuffer(units, np.float32).reshape(len(ids), -1)
+            _, root = _compare(units, first, second, np.ones(len(ids), np.int64), THRESHOLD - 1e-5)
+            some = root < np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[root[some]])], ["vec_id", "root"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact links and groups within each candidate group."""
-    for group in _groups(batches):
-        _, ids, units, weights = zip(*group)
-        ids, weights = np.array(ids), np.array(weights)
-        links, root = _compare(ids, np.frombuffer(b"".join(units)).reshape(len(ids), -1), weights, THRESHOLD)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, links, root)], ["vec_id", "links", "root"])
+    """Exact links of each member of a candidate group to those it meets, and the smallest id they lead to."""
+    for ids, first, second, units, weights in _runs(batches):
+        links, root = _compare(np.frombuffer(units).reshape(len(ids), -1), first, second, np.array(weights), THRESHOLD)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, links, ids[root])], ["vec_id", "links", "root"])
 
 
 def near_vectors(vectors: DataFrame) -> DataFrame:
@@ -171,13 +205,21 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         F.min("vec_id").alias("vec_id"), F.first("label").alias("label"), F.first("unit").alias("unit"), F.count("*").alias("n")
     )
     classes = stored(classes, "vector_classes")
-    placed = classes.mapInArrow(_in_cells, "cell long, vec_id long, unit binary").repartition("cell").sortWithinPartitions("cell")
-    candidates = connected_components(placed.mapInArrow(_meet, "vec_id long, root long").distinct())
+    placed = stored(classes.mapInArrow(_in_cells, "vec_id long, cells array<long>, unit binary"), "vector_cells")
+    sizes = placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.count("*").alias("members"))
+    near = _dealt(placed.select(F.explode("cells").alias("cell"), "vec_id", "unit"), sizes, "cell")
+    candidates = connected_components(near.mapInArrow(_meet, "vec_id long, root long").distinct())
+
     members = classes.join(candidates.withColumnRenamed("node", "vec_id"), "vec_id").select("component", "vec_id", "unit", "n")
-    members = members.repartition("component").sortWithinPartitions("component", F.length("unit"))
-    groups = members.mapInArrow(_settle, "vec_id long, links long, root long")
-    found = classes.select("key", "vec_id", "n").join(groups, "vec_id", "left").select(
-        "key", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id")
+    sizes = candidates.groupBy("component").agg(F.count("*").alias("members"))
+    met = stored(_dealt(members, sizes, "component").mapInArrow(_settle, "vec_id long, links long, root long"), "vector_links")
+    # A group that was dealt to several tasks has a root in each of them.
+    groups = connected_components(met.select("vec_id", "root").distinct()).withColumnRenamed("node", "vec_id")
+    links = met.groupBy("vec_id").agg(F.sum("links").alias("links")).join(groups, "vec_id", "left")
+    found = classes.select("key", "vec_id", "n").join(links, "vec_id", "left").select(
+        "key",
+        (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component_id"),
     )
     return known.select("vec_id", "key").join(stored(found, "vector_groups"), "key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")

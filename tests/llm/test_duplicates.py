@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -134,7 +135,9 @@ def test_lattice_points_are_nearest():
     assert (((x - points) ** 2).sum(axis=1) <= 1 + 1e-9).all()  # no point of space is further from the lattice
 
 
-def test_vector_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("root", [10, 0.7])  # the smaller it is, the more blocks a group is dealt to
+def test_vector_links_equal_all_pairs(spark, monkeypatch, root):
+    monkeypatch.setattr(vector_dedup, "_ROOT", root)
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 24))
     near = base[rng.integers(0, 12, 120)] + rng.normal(size=(120, 24)) * rng.choice([0.1, 0.25, 0.4], size=(120, 1))
