@@ -34,7 +34,7 @@ TABLES, SCALE = 10, 0.9
 SEED = 42
 
 _TILE = 256  # members compared with a block at a time
-_ROOT = 10  # a group has one block more for each time that this goes into the root of its size
+_ROOT = 5  # a group has one block more for each time that this goes into the root of its size
 
 
 def nearest_e8(x: np.ndarray) -> np.ndarray:

@@ -135,7 +135,7 @@ def test_lattice_points_are_nearest():
     assert (((x - points) ** 2).sum(axis=1) <= 1 + 1e-9).all()  # no point of space is further from the lattice
 
 
-@pytest.mark.parametrize("root", [10, 0.7])  # the smaller it is, the more blocks a group is dealt to
+@pytest.mark.parametrize("root", [5, 0.7])  # the smaller it is, the more blocks a group is dealt to
 def test_vector_links_equal_all_pairs(spark, monkeypatch, root):
     monkeypatch.setattr(vector_dedup, "_ROOT", root)
     rng = np.random.default_rng(4)
