@@ -23,7 +23,7 @@ ACCESS_LOG_PARTS = {
 
 
 def access_log_fields(line: Column | str) -> dict[str, Column]:
-    """Host, time, path and referrer of a log line; empty strings when a part is missing or malformed."""
+    """Host, time, path, referrer, status and size of a log line; empty strings when a part is missing or malformed."""
     parts = F.split(F.col(line) if isinstance(line, str) else line, " ", len(ACCESS_LOG_PARTS) + 1)
     part = {name: F.get(parts, F.lit(i)) for i, name in enumerate(ACCESS_LOG_PARTS)}
     matches = F.get(parts, F.lit(len(ACCESS_LOG_PARTS))).startswith('"')
@@ -34,6 +34,8 @@ def access_log_fields(line: Column | str) -> dict[str, Column]:
         "date": F.concat(F.ltrim(part["time"], F.lit("[")), F.lit(" "), F.rtrim(part["zone"], F.lit("]"))),
         "request": part["path"],
         "referrer": part["referrer"].substr(F.lit(2), F.length(part["referrer"]) - 2),
+        "status": part["status"],
+        "size": part["size"],
     }
     return {name: F.when(matches, value).otherwise("") for name, value in fields.items()}
 

@@ -9,6 +9,7 @@ from feedcraft.functions.text import ACCESS_LOG_PARTS, access_log_fields, url_or
 from feedcraft.sources.readers import read_table
 
 LOG_DATE_PATTERN = "dd/MMM/yyyy"
+LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def load_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,7 +18,22 @@ def load_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_access_log(lines: DataFrame, column: str = "value") -> DataFrame:
     """``ip, date, request, referrer`` per line; all empty strings when a line does not match."""
-    return lines.select(*[value.alias(name) for name, value in access_log_fields(column).items()])
+    fields = access_log_fields(column)
+    return lines.select(*[fields[name].alias(name) for name in ("ip", "date", "request", "referrer")])
+
+
+def daily_traffic(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Requests, errors and bytes sent per calendar day in UTC; malformed lines and times are left out."""
+    fields = access_log_fields(column)
+    seconds = F.unix_seconds(F.try_to_timestamp(fields["date"], F.lit(LOG_TIME_PATTERN)))
+    day = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+    size = F.when(fields["size"].rlike(r"^\d+$"), fields["size"]).try_cast("bigint")
+    requests = lines.select(day.alias("log_date"), fields["status"].alias("status"), size.alias("size"))
+    errors = lambda digit: F.sum(F.col("status").startswith(digit).cast("long"))
+    return requests.where("log_date is not null").groupBy("log_date").agg(
+        F.count("*").alias("requests"), errors("4").alias("client_errors"), errors("5").alias("server_errors"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"),
+    ).withColumn("error_share", (F.col("client_errors") + F.col("server_errors")) / F.col("requests"))
 
 
 def referrer_counts(parsed: DataFrame) -> DataFrame:
@@ -50,6 +66,10 @@ def approx_daily_log_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return daily_hosts(parse_access_log(load_log_lines(spark, folder)))
 
 
+def log_traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_traffic(load_log_lines(spark, folder))
+
+
 # ------------------------------------------------------ expected-result SQL
 
 _PARTS_MATCH = " AND ".join(
@@ -68,3 +88,12 @@ SELECT CASE WHEN len(string_split(referrer, '/')) >= 3
             THEN array_to_string(string_split(referrer, '/')[1:3], '/') ELSE referrer END AS referrer,
        count(*) AS count
 FROM p WHERE trim(referrer) <> '-' GROUP BY 1"""
+LOG_TRAFFIC_DAILY_SQL = f"""
+WITH p AS (SELECT p, try_strptime(p[4][2:] || ' ' || p[5][:5], '%d/%b/%Y:%H:%M:%S %z') AS moment
+           FROM (SELECT string_split(value, ' ') AS p FROM access_log_lines)
+           WHERE {_PARTS_MATCH} AND starts_with(p[12], '"'))
+SELECT CAST(moment AS DATE) AS log_date, count(*) AS requests, count(*) FILTER (WHERE p[9][1] = '4') AS client_errors,
+       count(*) FILTER (WHERE p[9][1] = '5') AS server_errors,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(p[10], '\\d+') THEN TRY_CAST(p[10] AS BIGINT) END), 0) AS BIGINT) AS bytes,
+       (client_errors + server_errors) / requests AS error_share
+FROM p WHERE moment IS NOT NULL GROUP BY 1"""

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from feedcraft.operators import sessions as S
 from feedcraft.operators.schema import require_columns
 from feedcraft.sinks.writers import write_parquet_partitioned
-from feedcraft.sources.readers import read_table
+from feedcraft.sources.readers import read_csv_by_header, read_table
 from feedcraft.workspace import scratch_dir
 
 CLICK_COLUMNS = ["click_ts", "user_id"]
@@ -91,8 +91,50 @@ def daily_active_users(clicks: DataFrame, sketch_bits: int = 14) -> DataFrame:
     )
 
 
+def rolling_active_users(clicks: DataFrame) -> DataFrame:
+    """Per date with clicks: distinct users of that day and of the 7 and 30 days that end with it.
+
+    A user counts from a day of activity until the trailing days run out or the next such day takes over, so
+    each active day adds one user and removes one; the running sums go over one row per calendar date.
+    """
+    days = clicks.where(S.is_valid_click()).select("user_id", F.to_date("click_ts").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    change = lambda day, daily, weekly, monthly: F.struct(
+        day.alias("click_date"), F.lit(daily).alias("daily"), F.lit(weekly).alias("weekly"), F.lit(monthly).alias("monthly")
+    )
+    changes = days.withColumn("following", following).select(F.explode(F.array(
+        change(F.col("day"), 1, 1, 1),
+        change(F.least(F.date_add("day", 7), "following"), 0, -1, 0),
+        change(F.least(F.date_add("day", 30), "following"), 0, 0, -1),
+    )).alias("change"))
+    dates = changes.select("change.*").groupBy("click_date").agg(*[F.sum(c).alias(c) for c in ("daily", "weekly", "monthly")])
+    so_far = Window.orderBy("click_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return dates.select(
+        "click_date", F.col("daily").alias("daily_users"),
+        F.sum("weekly").over(so_far).alias("weekly_users"), F.sum("monthly").over(so_far).alias("monthly_users"),
+    ).where("daily_users > 0").withColumn("stickiness", F.col("daily_users") / F.col("monthly_users"))
+
+
+def run_clickstream_job_from_csv(spark: SparkSession, clicks_path: str, out_path: str) -> dict[str, DataFrame]:
+    """The job over CSV files with header lines: stores the sessions and reports active time per day and month.
+
+    A file without one of the columns stops the job before anything is written; a rerun replaces the sessions.
+    """
+    run_clickstream_job(S.parse_clicks(read_csv_by_header(spark, clicks_path, CLICK_COLUMNS)), out_path)
+    sessions = read_sessions(spark, out_path)
+    return {
+        "sessions": sessions,
+        "daily": active_time(sessions, ["yr", "mm", "dd"]),
+        "monthly": active_time(sessions, ["yr", "mm"]),
+    }
+
+
 # ------------------------------------------------------------------ queries
 
+def rolling_active_users_query(spark: SparkSession, folder: str) -> DataFrame:
+    return rolling_active_users(load_clicks(spark, folder))
+
+
 def clickstream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return stored_sessions(spark, folder)
 
@@ -146,3 +188,10 @@ CLICK_HISTORY_SQL = "WITH " + VALID_CLICKS_CTE.strip() + """
 SELECT user_id, list(click_ts ORDER BY click_ts, gap DESC) AS clicks,
        list(CAST(gap AS BIGINT) ORDER BY click_ts, gap DESC) AS gaps
 FROM gaps GROUP BY 1"""
+ROLLING_ACTIVE_USERS_SQL = "WITH " + VALID_CLICKS_CTE.strip() + """,
+days AS (SELECT DISTINCT user_id, CAST(click_ts AS DATE) AS day FROM gaps),
+dates AS (SELECT DISTINCT day AS click_date FROM days)
+SELECT click_date, count(DISTINCT user_id) FILTER (WHERE day = click_date) AS daily_users,
+       count(DISTINCT user_id) FILTER (WHERE day > click_date - 7) AS weekly_users,
+       count(DISTINCT user_id) AS monthly_users, daily_users / monthly_users AS stickiness
+FROM dates JOIN days ON day <= click_date AND day > click_date - 30 GROUP BY 1"""

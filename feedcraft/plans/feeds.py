@@ -153,7 +153,7 @@ def repeated_weather_days(accepted_trips: DataFrame, accepted_weather: DataFrame
         .where(F.col("readings") >= 2)
     )
     per_date = trips_per_date(accepted_trips).withColumnRenamed("trip_date", "weather_date")
-    joined = join_dimension(repeated, per_date, "weather_date", "left")
+    joined = repeated.join(per_date, "weather_date", "left")  # both have one row per date
     return joined.select("weather_date", "readings", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"))
 
 
@@ -162,6 +162,32 @@ def repeated_weather_days_query(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_weather_days(TR.validate_trips(trips).accepted, TR.validate_weather(weather).accepted)
 
 
+# -------------------------------------------------------------- feed profile
+
+def column_profile(raw: DataFrame, feed: str) -> DataFrame:
+    """One row per column of a text feed: rows, gaps, distinct values, extremes and the commonest value.
+
+    Values are counted once per column in a partial aggregate; everything else comes from those counts.
+    """
+    values = raw.unpivot([], raw.columns, "column_name", "value").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    known = F.col("value").isNotNull()
+    top = F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value")))
+    return values.groupBy(F.lit(feed).alias("feed"), "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        top["value"].alias("top_value"), F.coalesce(-top["n"], F.lit(0)).alias("top_count"),
+    )
+
+
+def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of both raw feeds, to be read before rules for them are set."""
+    trips, weather = TR.load_feeds(spark, folder)
+    trips, weather = trips.select(*TR.TRIP_COLUMNS), weather.select(*TR.WEATHER_COLUMNS)
+    return column_profile(trips, "trip").unionByName(column_profile(weather, "weather"))
+
+
 # ------------------------------------------------------------ weather upsert
 
 ARRIVAL = "_arrival"
@@ -285,3 +311,18 @@ weather_current AS (
   SELECT weather_date, {", ".join(TR.WEATHER_MEASURES)} FROM weather_arrivals WHERE weather_date IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY weather_date ORDER BY arrival DESC) = 1)"""
 WEATHER_UPSERT_SQL = "WITH " + CURRENT_WEATHER_CTE.strip() + "\nSELECT * FROM weather_current"
+
+
+def _profile_sql(feed: str, table: str, column: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS nulls,
+       count(DISTINCT {column}) AS distinct_values, min({column}) AS min_value, max({column}) AS max_value,
+       (SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
+       coalesce((SELECT count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY n DESC LIMIT 1), 0) AS top_count
+FROM {table}"""
+
+
+FEED_PROFILE_SQL = " UNION ALL ".join(
+    [_profile_sql("trip", "trip_records", c) for c in TR.TRIP_COLUMNS]
+    + [_profile_sql("weather", "weather_days", c) for c in TR.WEATHER_COLUMNS]
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,8 +75,42 @@ def typed_flights(spark: SparkSession, folder: str) -> DataFrame:
     return type_flights(load_flight_text(spark, folder))
 
 
+def minutes_of_day(hhmm: Column) -> Column:
+    """Minutes since midnight of a local time such as 5 (00:05), 1730 or 2400; NULL for anything else."""
+    number = F.when(hhmm.rlike(r"^\d{1,4}$"), hhmm).try_cast("int")
+    valid = ((number < 2400) & (number % 100 < 60)) | (number == 2400)
+    return F.when(valid, F.floor(number / 100) * 60 + number % 100)
+
+
+def delay_minutes(actual: str, scheduled: str) -> Column:
+    """Minutes from the scheduled to the actual time across midnight, from -720 to 719."""
+    late = minutes_of_day(F.col(actual)) - minutes_of_day(F.col(scheduled))
+    return F.pmod(late + 720, F.lit(1440)) - 720
+
+
+def flight_punctuality(flights: DataFrame, on_time_below: int = 15) -> DataFrame:
+    """Per carrier and month: flights, cancellations, mean delays and the share of arrivals on time."""
+    cancelled = F.coalesce(F.col("CANCELLED").try_cast("int") == 1, F.lit(False))
+    dated = flights.withColumn("_date", parse_slash_date("FL_DATE")).where("_date is not null").select(
+        "OP_CARRIER", F.year("_date").alias("yr"), F.month("_date").alias("mm"), cancelled.alias("_cancelled"),
+        F.when(~cancelled, delay_minutes("DEP_TIME", "CRS_DEP_TIME")).alias("_departure"),
+        F.when(~cancelled, delay_minutes("ARR_TIME", "CRS_ARR_TIME")).alias("_arrival"),
+    )
+    return dated.groupBy("OP_CARRIER", "yr", "mm").agg(
+        F.count("*").alias("flights"),
+        F.sum(F.col("_cancelled").cast("long")).alias("cancelled"),
+        F.avg("_departure").alias("mean_dep_delay"),
+        F.avg("_arrival").alias("mean_arr_delay"),
+        F.avg((F.col("_arrival") < on_time_below).cast("int")).alias("on_time_share"),
+    )
+
+
 # ------------------------------------------------------------------ queries
 
+def flight_punctuality_query(spark: SparkSession, folder: str) -> DataFrame:
+    return flight_punctuality(load_flight_text(spark, folder))
+
+
 def flight_dates_parse(spark: SparkSession, folder: str) -> DataFrame:
     return with_parsed_dates(load_flight_text(spark, folder))
 
@@ -150,3 +184,25 @@ def _typed_flights_sql() -> str:
 
 TYPED_FLIGHTS_SQL = _typed_flights_sql()
 FLIGHT_DATES_PARSE_SQL = "SELECT * REPLACE (" + _SLASH_DATE + " AS FL_DATE) FROM flight_records"
+
+
+def _minutes_sql(column: str) -> str:
+    hhmm = f"CAST({column} AS INTEGER)"
+    return (f"CASE WHEN regexp_full_match({column}, '\\d{{0,2}}[0-5]?\\d|2400') AND {hhmm} <= 2400 "
+            f"THEN {hhmm} // 100 * 60 + {hhmm} % 100 END")
+
+
+def _delay_sql(actual: str, scheduled: str) -> str:
+    return f"({_minutes_sql(actual)} - {_minutes_sql(scheduled)} + 2160) % 1440 - 720"
+
+
+FLIGHT_PUNCTUALITY_SQL = f"""
+WITH dated AS (SELECT *, {_SLASH_DATE} AS day FROM flight_records),
+flown AS (
+  SELECT OP_CARRIER, day, coalesce(TRY_CAST(CANCELLED AS INTEGER) = 1, false) AS off,
+         CASE WHEN NOT off THEN {_delay_sql("DEP_TIME", "CRS_DEP_TIME")} END AS dep,
+         CASE WHEN NOT off THEN {_delay_sql("ARR_TIME", "CRS_ARR_TIME")} END AS arr
+  FROM dated WHERE day IS NOT NULL)
+SELECT OP_CARRIER, year(day) AS yr, month(day) AS mm, count(*) AS flights, count(*) FILTER (WHERE off) AS cancelled,
+       avg(dep) AS mean_dep_delay, avg(arr) AS mean_arr_delay, avg(CAST(arr < 15 AS INTEGER)) AS on_time_share
+FROM flown GROUP BY 1, 2, 3"""

@@ -24,7 +24,7 @@ from feedcraft.operators import quality as Q
 from feedcraft.operators.joins import join_dimension
 from feedcraft.operators.schema import CastSpec, cast_expression, require_columns
 from feedcraft.sinks.writers import write_parquet_partitioned
-from feedcraft.sources.readers import read_csv_text, read_table
+from feedcraft.sources.readers import read_csv_by_header, read_table
 
 # The trip feed's columns, in file order.
 TRIP_COLUMNS = [
@@ -257,8 +257,10 @@ def run_trip_weather_job(trips_raw: DataFrame, weather_raw: DataFrame, out_dir:
 
 
 def run_trip_weather_job_from_csv(spark: SparkSession, trips_path: str, weather_path: str, out_dir: str) -> JobOutputs:
-    """The job over CSV feeds with header lines, every column read as text."""
-    return run_trip_weather_job(read_csv_text(spark, trips_path), read_csv_text(spark, weather_path), out_dir)
+    """The job over CSV feeds with a header line in every file, every column read as text by its name."""
+    trips = read_csv_by_header(spark, trips_path, TRIP_COLUMNS)
+    weather = read_csv_by_header(spark, weather_path, WEATHER_COLUMNS)
+    return run_trip_weather_job(trips, weather, out_dir)
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:

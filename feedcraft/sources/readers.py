@@ -7,12 +7,17 @@ decides what a bad value is.
 
 from __future__ import annotations
 
+import csv
 import os
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedcraft.operators.schema import MissingColumnsError
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<folder>/<name>.parquet`` (file or directory)."""
@@ -27,13 +32,47 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """CSV with a header line, every column a string; a missing path is an error.
 
-    With ``columns`` the schema is declared (all strings, in file order), which
-    saves the extra pass that reading the header alone would cost.
+    With ``columns``, values are taken by the names in each file's header; see :func:`read_csv_by_header`.
     """
-    reader = spark.read.option("header", True)
     if columns is not None:
-        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    return reader.csv(path)
+        return read_csv_by_header(spark, path, columns)
+    return spark.read.option("header", True).csv(path)
+
+
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The different headers of the CSV files in ``path``, trimmed, each with its files."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("order"), "value",
+    )
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "order").alias("header"))
+    found = first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()  # as long as the list of files
+    headers = defaultdict(list)
+    for row in found:
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
+        headers[tuple(name.strip() for name in names)] += row["files"]
+    return dict(headers)
+
+
+def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Text ``columns`` of CSV files that each have a header of their own, in any order and with other columns.
+
+    An error names every column that some file lacks.  An empty field is NULL and a quoted empty one is empty
+    text; all other text stays as it is, but for line breaks, which end a row even when quoted.
+    """
+    headers = csv_headers(spark, path)
+    missing = [c for c in columns if any(c not in header for header in headers)]
+    if missing:
+        raise MissingColumnsError(missing, path)
+    parts = []
+    for header, files in headers.items():
+        # Positions stand in for names, which a header may repeat in columns that are not wanted.
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        reader = spark.read.schema(schema).option("header", True).option("escape", '"').option("nullValue", "\0")
+        parts.append(reader.csv(files).select(*[F.col(f"_c{header.index(c)}").alias(c) for c in columns]))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
