@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcraft.functions.bands import rain_band, temperature_band
-from feedcraft.operators.joins import join_dimension
 from feedcraft.plans import trips as TR
 
 WEEKDAYS = (2, 3, 4, 5, 6)  # Monday to Friday, with Sunday = 1
@@ -73,7 +72,7 @@ def daily_trip_weather(accepted: DataFrame, current_weather: DataFrame) -> DataF
     reading = current_weather.select(
         F.col("weather_date").alias("trip_date"), "averagetemperature", "precipitation", "snowfall"
     )
-    joined = join_dimension(daily, reading, "trip_date", "left")
+    joined = daily.join(reading, "trip_date", "left")
     return joined.select(
         "trip_date", "trips", "revenue", "mean_distance", "averagetemperature", "precipitation", "snowfall",
         temperature_band("averagetemperature").alias("temperature_condition"),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcraft.operators import quality as Q
-from feedcraft.operators.joins import join_dimension
 from feedcraft.plans import trips as TR
 from feedcraft.sinks.writers import write_csv, write_parquet_partitioned
 from feedcraft.workspace import scratch_dir
@@ -137,7 +136,7 @@ def unmatched_trip_days(accepted_trips: DataFrame, accepted_weather: DataFrame)
     dates = accepted_weather.where(F.col("weather_date").isNotNull()).select(
         F.col("weather_date").alias("trip_date")
     ).distinct()
-    return join_dimension(trips_per_date(accepted_trips), dates, "trip_date", "left_anti")
+    return trips_per_date(accepted_trips).join(dates, "trip_date", "left_anti")
 
 
 def unmatched_trip_days_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from feedcraft.functions.bands import rain_band, snow_band, temperature_band
 from feedcraft.operators import quality as Q
-from feedcraft.operators.joins import join_dimension
 from feedcraft.operators.schema import CastSpec, cast_expression, require_columns
 from feedcraft.sinks.writers import write_parquet_partitioned
 from feedcraft.sources.readers import read_csv_by_header, read_table
@@ -185,10 +184,10 @@ def enrich_by_day(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Accepted trips left-joined to accepted weather on ``trip_date = weather_date``.
 
     Every trip is kept; a date repeated in the weather feed repeats its trips.
-    The weather side is broadcast once proven small, so the trip side is
-    never shuffled for the join.
+    Spark broadcasts the weather side while it is below its size limit, and the
+    trip side is then not shuffled for the join.
     """
-    joined = join_dimension(trips, weather, trips["trip_date"] == weather["weather_date"], "left")
+    joined = trips.join(weather, trips["trip_date"] == weather["weather_date"], "left")
     return joined.select(*trips.columns, *weather.columns)
 
 

@@ -75,14 +75,15 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header and inferred column types; no null marker, so ``NA`` stays text.
 
-    Quoted fields may hold commas, doubled quotes and line breaks.
+    Quoted fields may hold commas and doubled quotes, and with ``multi_line`` also line breaks; each file
+    is then read by one task.
     """
     return (
         spark.read.option("header", True).option("inferSchema", True)
-        .option("multiLine", True).option("escape", '"').csv(path)
+        .option("multiLine", multi_line).option("escape", '"').csv(path)
     )
 
 
@@ -133,9 +134,10 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(F.col("value").alias("content"))
 
 
-def read_positional_csv(spark: SparkSession, path: str, width: int, keep: dict[int, str]) -> DataFrame:
-    """Headerless CSV lines (quoted fields may hold commas, quotes and newlines) taken by position.
+def read_positional_csv(spark: SparkSession, path: str, width: int, keep: dict[int, str], multi_line: bool = False) -> DataFrame:
+    """Headerless CSV lines (quoted fields may hold commas and quotes) taken by position.
 
+    With ``multi_line`` quoted fields may also hold line breaks, and each file is read by one task.
     ``keep`` maps zero-based field positions to output names; all are strings.
     """
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
@@ -144,7 +146,7 @@ def read_positional_csv(spark: SparkSession, path: str, width: int, keep: dict[i
         .option("header", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
     return raw.select(*[F.col(f"_c{i}").alias(name) for i, name in keep.items()])
