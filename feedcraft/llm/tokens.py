@@ -27,6 +27,7 @@ LONGEST_REMEMBERED = 64
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _LETTERS = re.compile(r"[^\W\d_]+")
+_LINE_END = re.compile(r"(\S*)\n(?=\S)")
 
 
 def _byte_letters() -> list[str]:
@@ -39,24 +40,33 @@ def _byte_letters() -> list[str]:
 _BYTE_LETTERS = _byte_letters()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 class _Parts(dict):
     """Little-endian 32-bit ids of a text part behind ``lead``, worked out at its first use."""
 
     def __init__(self, tokenizer: Tokenizer, lead: str, rest: _Parts | None = None):
         super().__init__()
         self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
+        self.mark = "".join(_BYTE_LETTERS[b] for b in lead.encode())
         self.rest = self if rest is None else rest
 
     def __missing__(self, part: str) -> bytes:
         word = _LETTERS.match(part)
         if word and word[0].isalpha():
-            # A run of letters is a unit of its own: the merges apply to it directly.
-            letters = "".join([_BYTE_LETTERS[b] for b in (self.lead + word[0]).encode()])
-            ids = [token.id for token in self.model.tokenize(letters)]
-            tail = part[word.end() :]
+            # A run of letters is a unit of its own, whatever follows it: the merges apply to it directly.
+            if tail := part[word.end() :]:
+                packed = self[word[0]] + self.rest[tail]
+            else:
+                letters = part if part.isascii() else "".join([_BYTE_LETTERS[b] for b in part.encode()])
+                packed = _packed([token.id for token in self.model.tokenize(self.mark + letters)])
+        elif len(part) <= LONGEST_REMEMBERED and (line := _LINE_END.match(part)):
+            # A line break between visible characters is a unit of its own, too.
+            packed = (self[line[1]] if line[1] else b"") + self.rest["\n"] + self.rest[part[line.end() :]]
         else:
-            ids, tail = self.tokenizer.encode(self.lead + part, add_special_tokens=False).ids, ""
-        packed = pack(f"<{len(ids)}I", *ids) + (self.rest[tail] if tail else b"")
+            packed = _packed(self.tokenizer.encode(self.lead + part, add_special_tokens=False).ids)
         if len(part) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()

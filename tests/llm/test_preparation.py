@@ -17,6 +17,7 @@ DOCS = "doc_id long, source string, lang string, text string, length long"
 ODD_TEXTS = [
     "", None, " x", "x ", "  a  b \n c\t d", "a\n\n\nb c\n d", "it's 's 'll  're", "abc²x 12ab ²a", "été.Été ñ́x", "x" * 3000,
     "<|endoftext|> <|endoftext|>", "\x1c a \x1d b\x85 c", "a　 b c", "日本語 テスト。", "🙂🙃 ok",
+    "one\nword\n" * 3000, ".\nA,\n\nb\n.\r\nc",
 ]
 
 
@@ -38,7 +39,9 @@ def test_parts_encode_like_the_whole_text(vocabulary):
     whole.encode_special_tokens = True
     with open(vocabulary, encoding="utf-8") as file:
         encoder = TextEncoder(file.read())
-    for text in ODD_TEXTS + ["  ".join(t or "" for t in ODD_TEXTS)]:
+    rng, pieces = random.Random(6), ["\n", " ", "a", "Bc", "é", ".", "'s", "_", "12", "\t", "\x1c", "中", "²"]
+    mixed = ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(3000)]
+    for text in ODD_TEXTS + ["  ".join(t or "" for t in ODD_TEXTS)] + mixed:
         want = whole.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.packed_ids(text), "<u4").tolist() == want, text
 
