@@ -65,3 +65,12 @@ def test_fares_are_learned_from_earlier_trips(spark, data_root):
     fare, estimate = (np.array([r[c] for r in got]) for c in ("fare_amount", "estimated_fare"))
     assert len(got) and (estimate >= 0).all()
     assert np.abs(estimate - fare).mean() <= np.abs(past.median() - fare).mean() / 2
+
+
+def test_regression_equals_a_direct_fit(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    days = demand.daily_trip_weather_query(spark, folder).select("trips", *demand.REGRESSORS).dropna().collect()
+    values = np.array([[float(v) for v in day] for day in days])
+    want, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(days)), values[:, 1:]]), values[:, 0], rcond=None)
+    got = {r.term: r.coefficient for r in demand.weather_demand_regression_query(spark, folder).collect()}
+    assert got == pytest.approx(dict(zip(["intercept", *demand.REGRESSORS], want)), rel=1e-6, abs=1e-6)
