@@ -83,13 +83,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash_dedup.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_line_hash_counts_every_word(spark):
-    lines = ["one", "a b c a", " ".join(["x"] * 300 + ["y", "z"]), " ".join(map(str, range(40_000)))]
+def test_line_hashes_take_in_every_run(spark):
+    lines = ["x", "a b c a", "twenty characters ab", " ".join(map(str, range(40_000)))]
     rows = spark.createDataFrame(list(enumerate(lines)), "key long, said string")
-    got = {r.key: r.bits for r in line_dedup.line_hashes(rows).collect()}
-    for key, line in enumerate(lines):
-        hashes = np.array([xxh64_intdigest(word, 42) for word in line.split()], np.uint64)
-        assert got[key] % (1 << 64) == sum(1 << b for b in range(64) if 2 * int((hashes >> np.uint64(b) & np.uint64(1)).sum()) > len(hashes))
+    got = sorted((r.key, *[r[name] % (1 << 64) for name in line_dedup._MARKS]) for r in line_dedup.line_hashes(rows).collect())
+    want = []
+    for key, length in ((0, 3), (1, 3), (2, 3), (2, 6), (3, 6)):
+        said = f" {lines[key]} "
+        runs = {said[i : i + length] for i in range(len(said) - length + 1)}
+        hashes = np.array([xxh64_intdigest(run, 42) for run in runs], np.uint64).view(np.int64)
+        least = [int((hashes ^ np.int64(flip)).min()) & 15 for flip in line_dedup._flips()]
+        want.append((key, *[sum(bits << 4 * i for i, bits in enumerate(least[n : n + 16])) for n in range(0, 64, 16)]))
+    assert got == sorted(want)
 
 
 def test_lines_are_normalised_to_words_with_single_blanks(spark):
@@ -105,22 +110,30 @@ def test_one_line_of_each_kind_stays(spark):
     assert got == {(1, 0): True, (1, 2): True, (2, 0): False, (2, 1): False, (2, 2): True}
 
 
-def test_groups_of_similar_lines_equal_all_pairs(spark):
+def similar(a, b):
+    """Whether the edit distance is at most a fifth of the longer line."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return 5 * row[-1] <= max(len(a), len(b))
+
+
+@pytest.mark.parametrize("length", [4, 8, 15, 30, 60])
+def test_groups_of_similar_lines_equal_all_pairs(spark, length):
     rng = random.Random(5)
     words = [f"{rng.choice('bcdfgklm')}{n}" for n in range(400)]
-    lines = [" ".join(rng.choices(words, k=60)) for _ in range(6)]
-    for base in lines[:5]:  # many copies, each with a word or two changed, also of copies
+    lines = [" ".join(rng.choices(words, k=length)) for _ in range(6)]
+    for base in lines[:5]:  # copies, each with a word changed, also of copies
         family = [base]
-        for _ in range(30):
+        for _ in range(6):
             copy = rng.choice(family).split()
-            for _ in range(rng.randint(1, 2)):
-                copy[rng.randrange(60)] = rng.choice(words)
+            copy[rng.randrange(length)] = rng.choice(words)
             family.append(" ".join(copy))
         lines += family[1:]
-    keyed = spark.createDataFrame(list(enumerate(lines)), "key long, said string")
-    bits = {r.key: r.bits % (1 << 64) for r in line_dedup.line_hashes(keyed).collect()}
-    linked = lambda a, b: (bits[a] ^ bits[b]).bit_count() <= line_dedup.MAX_DISTANCE  # all such pairs here differ in few words
-    want = groups(range(len(lines)), linked)
+    near = {(a, b) for a in range(len(lines)) for b in range(a) if similar(lines[a], lines[b])}
+    want = groups(range(len(lines)), lambda a, b: (a, b) in near or (b, a) in near)
     rows = spark.createDataFrame([(i, line, "x") for i, line in enumerate(lines)], DOCS)
     got = line_dedup.deduplicate_lines(rows).collect()
     assert {r.doc_id for r in got if r.kept} == {i for i in want if want[i] == i}
