@@ -1,8 +1,8 @@
-"""Mixing sources to target weights with exact quotas.
+"""Mixing whole documents of several sources to target weights.
 
 The documents of each source stand in a random order, as one line of words that starts again when it is
-used up.  A source supplies the first words of its line, as many as its target says, in blocks of equal
-size.  A tree splits the output shards in halves again and again.  At each split the blocks of all sources
+used up.  A source supplies its line up to its target, in blocks of equal size.  The document in which the
+target lies is taken whole or left out, whichever comes nearer to the target.  A tree splits the output shards in halves again and again.  At each split the blocks of all sources
 are dealt to both halves by a multivariate hypergeometric draw, as if all blocks had been shuffled
 together; so every shard gets its exact number of blocks, and the sources' shares in it vary only as chance
 would have it.  The shards then take disjoint blocks of each source, in permuted order, and shuffle what
@@ -122,9 +122,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int =
 
     ``documents`` needs ``doc_id``, ``source`` and ``text``; other columns are ignored.  The null source is a
     source like any other, and rows that share an id count as one document.  Returns ``doc_id``, ``source``,
-    ``size`` (words), ``source_size``, ``target`` and ``copies``: for each use the number of ``words`` taken
-    from the start of the text, the ``shard`` and the ``place`` in it.  Only the last document of a source's
-    line is cut.  Documents without words have no copies; an empty table gives no rows.  The same table and
+    ``size`` (words), ``source_size``, ``target`` and ``copies``: for each use the ``shard`` and the ``place`` in
+    it.  Documents are used whole, so a source misses its target by up to half a document.  Documents without words have no copies; an empty table gives no rows.  The same table and
     seed give the same mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -156,15 +155,15 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int =
 
     def copy(use: Column) -> Column:
         start = use * F.col("source_size") + F.col("start")
-        words = F.least(F.col("size"), F.round(F.col("target")).cast("long") - start)
+        nearer = 2 * (F.round(F.col("target")).cast("long") - start) >= F.col("size")
         turn = F.pmod(F.floor(start / block) * step, F.greatest("blocks", F.lit(1)))
-        return F.struct(words.alias("words"), turn.alias("turn"), F.xxhash64("place", use).alias("place"))
+        return F.struct(nearer.alias("taken"), turn.alias("turn"), F.xxhash64("place", use).alias("place"))
 
     def in_shard(copy: Column) -> Column:
         shard = F.size(F.filter("ends", lambda end: end <= copy["turn"]))
-        return F.struct(copy["words"].alias("words"), shard.alias("shard"), copy["place"].alias("place"))
+        return F.struct(shard.alias("shard"), copy["place"].alias("place"))
 
-    copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), copy), lambda c: c["words"] > 0)
+    copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), copy), lambda c: c["taken"] & (F.col("size") > 0))
     copies = F.transform(copies, in_shard)
     return line.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
@@ -172,15 +171,11 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int =
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its size, its source's size and target, and the words that the mix takes of it."""
     mixed = mix(read_table(spark, folder, "documents"))
-    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda n, c: n + c["words"])
-    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.size("copies") * F.col("size")).alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix, shard by shard in random order; one that is used again comes again."""
-    copies = mix(docs).select(F.col("doc_id").alias("id"), "size", F.explode("copies").alias("copy"))
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    cut = F.array_join(F.slice(words, 1, F.col("copy.words").cast("int")), "")
-    text = F.when(F.col("copy.words") < F.col("size"), cut).otherwise(F.col("text"))
-    chosen = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id"))).withColumn("text", text)
+    copies = mix(docs).select(F.col("doc_id").alias("id"), F.explode("copies").alias("copy"))
+    chosen = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
     return chosen.repartition(SHARDS, "copy.shard").sortWithinPartitions("copy.shard", "copy.place").select(docs.columns)

@@ -129,16 +129,24 @@ def test_mix_meets_its_targets(spark):
         rate = (low + high) / 2
         total = sum(min(3 * size[s], rate * w) for s, w in weight.items())
         low, high = (rate, high) if total < sum(size.values()) else (low, rate)
-    taken = Counter()
+    taken, longest = Counter(), Counter()
     for r in rows:
-        taken[r.source] += sum(c.words for c in r.copies)
+        taken[r.source] += len(r.copies) * r.size
+        longest[r.source] = max(longest[r.source], r.size)
         assert r.source_size == size[r.source] and abs(r.target - min(3 * size[r.source], rate * weight[r.source])) < 1e-3
-        assert len(r.copies) <= 3 and all(0 < c.words <= r.size and 0 <= c.shard < 5 for c in r.copies)
-    assert len(rows) == 400 and all(abs(taken[s] - round(r.target)) <= 1 for r in rows for s in [r.source])
+        assert len(r.copies) <= 3 and all(0 < r.size and 0 <= c.shard < 5 for c in r.copies)
+    assert len(rows) == 400 and all(2 * abs(taken[s] - round(r.target)) <= longest[s] for r in rows for s in [r.source])
     assert sorted(rows) == sorted(mixing.mix(docs.repartition(3), shards=5, block=500).collect())
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_stay_whole(spark):
+    rng = random.Random(7)
+    docs = documents(spark, [words(rng, 50, 400) for _ in range(60)], ["a", "b", "c"])
+    mixed = mixing.mixed_documents(spark, docs, "").collect()
+    assert mixed and set(mixed) <= set(docs.collect())
+
+
 def test_hypergeometric_draws(spark):
     draw = mixing._hypergeometric("30L", "100L", "50L", "(id + 0.5D) / 20000")
     drawn = np.array([r[0] for r in spark.range(20_000).selectExpr(draw).collect()])
