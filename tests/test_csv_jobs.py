@@ -3,7 +3,7 @@
 import pytest
 
 from feedcraft.operators.schema import MissingColumnsError
-from feedcraft.plans import clickstream, trips as TR
+from feedcraft.plans import clickstream, survey, trips as TR
 from feedcraft.sources.readers import read_csv_by_header
 
 
@@ -44,3 +44,13 @@ def test_trip_job_names_missing_columns_of_a_feed_and_writes_nothing(spark, tmp_
     with pytest.raises(MissingColumnsError, match="date"):
         TR.run_trip_weather_job_from_csv(spark, trips, weather, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_survey_comments_may_hold_line_breaks(spark, tmp_path):
+    names = ["Timestamp", "Age", "Gender", "Country", "state", *[f"q{i}" for i in range(5, survey.SURVEY_WIDTH - 1)], "comments"]
+    blank = "," * (survey.SURVEY_WIDTH - 6)
+    rows = f't,30,F,Chile,NA{blank},"first\nx,20,F,Peru,NA"\nt,50,M,Chile,NA{blank},none\n'
+    headed = write(tmp_path / "headed", one=",".join(names) + "\n" + rows)
+    plain = write(tmp_path / "plain", one=rows)
+    for read in (survey.read_survey_csv(spark, headed), survey.read_survey_lines(spark, plain)):
+        assert sorted((r.Age, r.Country) for r in read.collect()) == [(30, "Chile"), (50, "Chile")]
