@@ -1,7 +1,7 @@
 """Phrases whose words keep company more often than chance would have it.
 
-Counting every phrase of a corpus costs far more than counting those that can be frequent.  So a sample proposes
-phrases first.  A full pass then counts them and their border: every phrase that is not proposed itself while both
+Counting every phrase of a corpus costs far more than counting those that can be frequent.  So those frequent in a sample
+are proposed first.  A full pass then counts them and their border: every phrase that is not proposed itself while both
 phrases one word shorter inside it are.  If something on the border proves frequent, the sample has missed it, and a
 further pass counts the phrases around it.  When a pass finds nothing beyond what was proposed, no frequent phrase
 can be left, and all counts are exact, whatever the sample held.
@@ -77,7 +77,7 @@ def _tally(lang: str, numbers: np.ndarray, words: _Words, proposed, counted) ->
     """Count the phrases in a run of words of one language.
 
     ``proposed`` and ``counted`` are bitmaps: of phrases to count with their border, and of those for which an earlier
-    pass has done so.  Without ``proposed`` every phrase that is repeated within the run counts as proposed.
+    pass has done so.
     """
     said, hashes = np.array(words.said, object), np.array(words.hashes, np.uint64)[numbers]
     at = np.flatnonzero(numbers)  # where the phrases of this length begin
@@ -91,7 +91,7 @@ def _tally(lang: str, numbers: np.ndarray, words: _Words, proposed, counted) ->
         kinds, first, which, times = np.unique(
             key[at] << 32 | numbers[last], return_index=True, return_inverse=True, return_counts=True
         )
-        shown = ~old[first] if proposed is not None else times > 1
+        shown = ~old[first]
         begin = at[first[shown]]
         text = said[numbers[begin]]
         for step in range(1, length):
@@ -102,7 +102,7 @@ def _tally(lang: str, numbers: np.ndarray, words: _Words, proposed, counted) ->
                 [pa.array([lang] * len(part)), pa.array([length] * len(part), pa.int32()), pa.array(part, pa.string()),
                  pa.array(times[shown][i : i + 100_000], pa.int64())], schema=_SCHEMA)
         # A phrase one word longer matters if both phrases of the present length in it are proposed.
-        known = _holds(proposed, phrase[at]) if proposed is not None else times[which] > 1
+        known = _holds(proposed, phrase[at])
         key[at] = which
         before = _holds(counted, phrase[at]) & old if counted is not None else np.zeros(len(at), bool)
         follows = np.append(at[1:] == at[:-1] + 1, False)
@@ -113,7 +113,7 @@ def _tally(lang: str, numbers: np.ndarray, words: _Words, proposed, counted) ->
             return
 
 
-def phrase_counts(documents: DataFrame, proposed: Broadcast | None = None, counted: Broadcast | None = None) -> DataFrame:
+def phrase_counts(documents: DataFrame, proposed: Broadcast, counted: Broadcast | None = None) -> DataFrame:
     """Occurrences of phrases as ``lang, words, phrase, f``, summed over all ``documents``; see :func:`_tally`.
 
     Rows of zero words hold the number of words of a language.
@@ -162,6 +162,19 @@ def _bitmap(phrases: DataFrame) -> bytes:
     return bytes(whole)
 
 
+def _count_until_closed(documents: DataFrame, least: int, proposed: bytes) -> DataFrame:
+    """Count the ``proposed`` phrases, then those around frequent ones on their border, until no border holds any."""
+    counts, counted = None, None
+    while True:
+        now = documents.sparkSession.sparkContext.broadcast(proposed)
+        found = Stored(phrase_counts(documents, now, counted).where((F.col("f") >= least) | (F.col("words") == 0)), "phrases").rows
+        counts = found if counts is None else counts.union(found)
+        wider = (np.frombuffer(_bitmap(found), np.uint8) | np.frombuffer(proposed, np.uint8)).tobytes()
+        if wider == proposed:
+            return counts
+        proposed, counted = wider, now
+
+
 def frequent_phrases(documents: DataFrame, least: int = FREQUENT, sample: float = SAMPLE) -> DataFrame:
     """Every phrase of up to five words that occurs ``least`` times or more in its language, with the exact number.
 
@@ -169,19 +182,11 @@ def frequent_phrases(documents: DataFrame, least: int = FREQUENT, sample: float
     empty.  A to Z are lower-cased; phrases lie within pieces of text that punctuation and line breaks end.  Returns
     ``lang, words, phrase, f`` and for each language a row of zero words with the number of all its words.
     """
-    spark = documents.sparkSession
-    # Few large parts, since a phrase is proposed only where a part repeats it.
-    drawn = documents.select("lang", "text").sample(sample, seed=42).hint("rebalance")
-    proposed = _bitmap(phrase_counts(drawn).where(F.col("f") >= max(2, EASED * sample * least)))
-    counts, counted = None, None
-    while True:
-        now = spark.sparkContext.broadcast(proposed)
-        found = Stored(phrase_counts(documents, now, counted).where((F.col("f") >= least) | (F.col("words") == 0)), "phrases").rows
-        counts = found if counts is None else counts.union(found)
-        missed = np.frombuffer(_bitmap(found), np.uint8) | np.frombuffer(proposed, np.uint8)
-        if missed.tobytes() == proposed:
-            return counts
-        proposed, counted = missed.tobytes(), now
+    texts = documents.select("lang", "text")
+    drawn = Stored(texts.sample(sample, seed=42), "phrase_sample").rows
+    eased = max(2, round(EASED * sample * least))  # few phrases should be missed, since each may cost a further pass
+    proposed = _bitmap(_count_until_closed(drawn, eased, bytes(1 << BITS - 3)))
+    return _count_until_closed(texts, least, proposed)
 
 
 def collocations(documents: DataFrame, least: int = FREQUENT, top: int = TOP, sample: float = SAMPLE) -> DataFrame:

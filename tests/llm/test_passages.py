@@ -67,7 +67,7 @@ def plain_collocations(rows, least, top):
             for i, (score, a, p, l, r, n) in enumerate(sorted(found)[:top], 1)}
 
 
-@pytest.mark.parametrize("sample", [0.0, 0.3, 1.0])  # with nothing proposed, every phrase is found by expansion
+@pytest.mark.parametrize("sample", [0.0, 0.3, 1.0])  # without a sample, every phrase is found by expansion
 def test_collocations_equal_plain_counts_whatever_the_sample(spark, sample, monkeypatch):
     monkeypatch.setattr(collocations, "CHUNK", 900)  # many runs for each task
     rng = random.Random(9)
