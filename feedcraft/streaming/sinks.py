@@ -57,6 +57,15 @@ def batch_summaries(
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
 
+def finished_batches(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """Folders ``path/batch_id=N`` that were written to their end, only with N below ``before`` if it is given."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    done = [status.getPath().getParent().getName() for status in files.globStatus(hadoop(f"{path}/{BATCH}=*/_SUCCESS")) or []]
+    numbers = sorted(int(name.split("=")[1]) for name in done)
+    return [f"{path}/{BATCH}={n}" for n in numbers if before is None or n < before]
+
+
 def run_to_end(writer: DataStreamWriter):
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
     query = writer.trigger(availableNow=True).start()

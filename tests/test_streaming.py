@@ -1,15 +1,18 @@
 """Streams stopped and restarted between deliveries end equal to the batch jobs."""
 
+import functools
 import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrame
 
 from feedcraft.plans import trips as TR
 from feedcraft.plans.access_log import parse_access_log, referrer_counts
 from feedcraft.sources.readers import read_table
 from feedcraft.streaming import access_log as stream_log
 from feedcraft.streaming import clicks as stream_clicks
+from feedcraft.streaming import session_table, two_feeds
 from feedcraft.streaming import trips as stream_trips
 from feedcraft.operators import sessions as S
 
@@ -89,3 +92,48 @@ def test_referrer_stream_equals_batch(spark, sf_small, tmp_path):
         chunk.coalesce(1).write.text(f"{src}/chunk={i:04d}")
     path = stream_log.referrer_count_stream(spark, f"{src}/chunk=*/part-*", str(tmp_path / uuid.uuid4().hex))
     assert bag(stream_log.read_referrer_counts(spark, path)) == bag(referrer_counts(parse_access_log(lines)))
+
+
+def test_session_table_is_right_after_every_batch(spark, data_root, tmp_path):
+    raw = read_table(spark, os.path.join(data_root, "odd"), "click_events")  # clicks arrive up to two years late
+    raw = spark.createDataFrame(raw.collect(), raw.schema)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    chunks, so_far = split_rows(spark, raw, 3), None
+    for i, chunk in enumerate(chunks):  # each run starts anew from the checkpoint
+        deliver(chunk, src, i)
+        session_table.session_table_stream(spark, f"{src}/chunk=*/part-*", out)
+        so_far = chunk if so_far is None else so_far.union(chunk)
+        assert session_table.differing_sessions(session_table.read_session_table(spark, out), S.parse_clicks(so_far)).isEmpty()
+
+
+def test_late_clicks_join_split_and_shift_long_stretches(spark, tmp_path):
+    start = 1_700_000_000
+    steady = [start + 3000 * i for i in range(200)]  # a week without a pause of an hour
+    batches = [steady[::2], [start + 3600 * 400, start - 3600], steady[1:100:2] + steady[:3], steady[101::2] + [start - 7200, start + 1]]
+    path, seen = str(tmp_path / "sessions"), []
+    for number, seconds in enumerate(batches):
+        rows = [(user, sec + shift) for sec in seconds for user, shift in (("a", 0), ("b", 7))]
+        new = spark.createDataFrame(rows, "user_id string, sec long").selectExpr("user_id", "timestamp_seconds(sec) as click_ts")
+        session_table.merge_clicks(new.where("user_id = 'a'"), path, number)  # cut short, then repeated in full
+        session_table.merge_clicks(new, path, number)
+        seen.append(new)
+        stored = session_table._stored(spark, path).select("user_id", "session_id", "click_ts", "activity_time")
+        assert session_table.differing_sessions(stored, functools.reduce(DataFrame.union, seen)).isEmpty()
+
+
+@pytest.mark.parametrize("first", ["trips", "weather"])
+def test_trips_and_weather_meet_whichever_comes_first(spark, data_root, first, tmp_path):
+    trips, weather = (read_table(spark, os.path.join(data_root, "odd"), name) for name in ("trip_records", "weather_days"))
+    trips, weather = (spark.createDataFrame(feed.collect(), feed.schema) for feed in (trips, weather))
+    arrivals = [("trips", part) for part in split_rows(spark, trips, 2)] + [("weather", part) for part in split_rows(spark, weather, 2)]
+    arrivals.sort(key=lambda arrival: arrival[0] != first)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for feed, part in (("trips", trips.limit(0)), ("weather", weather.limit(0))):
+        deliver(part, f"{src}/{feed}", 0)
+    for i, (feed, part) in enumerate(arrivals, start=1):  # each run starts anew from the checkpoint
+        deliver(part, f"{src}/{feed}", i)
+        two_feeds.trip_weather_stream(spark, f"{src}/trips/chunk=*/part-*", f"{src}/weather/chunk=*/part-*", out)
+    checked = TR.validate_trips(trips), TR.validate_weather(weather)
+    assert bag(two_feeds.read_enriched(spark, out)) == bag(TR.enrich_by_day(checked[0].accepted, checked[1].accepted))
+    for name, feed in zip(("trip_rejects", "weather_rejects"), checked):
+        assert bag(two_feeds.read_batches(spark, f"{out}/{name}")) == bag(feed.rejected)
