@@ -91,6 +91,35 @@ def daily_active_users(clicks: DataFrame, sketch_bits: int = 14) -> DataFrame:
     )
 
 
+def store_daily_users(clicks: DataFrame, path: str, sketch_bits: int = 14) -> None:
+    """Store one summary of each day's users: a sketch of at most ``2 ** sketch_bits`` hashed ids."""
+    days = clicks.where(S.is_valid_click()).groupBy(F.to_date("click_ts").alias("day"))
+    days.agg(F.theta_sketch_agg("user_id", sketch_bits).alias("users")).write.mode("overwrite").parquet(path)
+
+
+def users_in_both(summaries: DataFrame, periods: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimate from :func:`store_daily_users` how many users were active in a period and how many of them in another too.
+
+    ``periods`` has ``period`` (any key), ``first_day`` and ``last_day``, and the other period as ``other_first`` and
+    ``other_last``.  Returns ``period``, ``active_users`` and ``returning_users``; periods without clicks have no row.
+    """
+    def users(first: str, last: str, name: str) -> DataFrame:
+        met = periods.join(summaries, F.col("day").between(F.col(first), F.col(last)))
+        return met.groupBy("period").agg(F.theta_union_agg("users", sketch_bits).alias(name))
+
+    both = users("first_day", "last_day", "users").join(users("other_first", "other_last", "others"), "period", "left")
+    shared = F.when(F.col("others").isNotNull(), F.theta_sketch_estimate(F.theta_intersection("users", "others"))).otherwise(F.lit(0))
+    return both.select("period", F.theta_sketch_estimate("users").alias("active_users"), shared.cast("bigint").alias("returning_users"))
+
+
+def returning_users(summaries: DataFrame) -> DataFrame:
+    """Users of each calendar month, and those who were also active in the month before."""
+    months = summaries.select(F.trunc("day", "month").alias("period")).distinct()
+    earlier = F.add_months("period", -1)
+    periods = months.select("period", F.col("period").alias("first_day"), F.last_day("period").alias("last_day"), earlier.alias("other_first"), F.last_day(earlier).alias("other_last"))
+    return users_in_both(summaries, periods).withColumnRenamed("period", "month")
+
+
 def rolling_active_users(clicks: DataFrame) -> DataFrame:
     """Per date with clicks: distinct users of that day and of the 7 and 30 days that end with it.
 
@@ -131,6 +160,12 @@ def run_clickstream_job_from_csv(spark: SparkSession, clicks_path: str, out_path
 
 # ------------------------------------------------------------------ queries
 
+def returning_users_approx(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_dir(spark, "daily_users")
+    store_daily_users(load_clicks(spark, folder), path)
+    return returning_users(spark.read.parquet(path))
+
+
 def rolling_active_users_query(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_active_users(load_clicks(spark, folder))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedcraft.functions.bands import rain_band, temperature_band
@@ -80,6 +80,21 @@ def daily_trip_weather(accepted: DataFrame, current_weather: DataFrame) -> DataF
     )
 
 
+def trailing_revenue(accepted: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Each vendor's trips and revenue over the ``seconds`` up to every pickup, that second included.
+
+    Trips are added up per second first.  Each second then belongs to a slot of time and is also seen by the next one, so
+    every frame lies within one slot, and a large vendor is spread over as many tasks as there are slots.
+    """
+    second = F.unix_timestamp("pickup_datetime")
+    per_second = accepted.groupBy("vendor_id", "pickup_datetime").agg(F.count("*").alias("n"), F.sum("total_amount").alias("amount"))
+    own = F.floor(second / seconds)
+    seen = per_second.select("*", second.alias("second"), own.alias("own"), F.explode(F.array(own, own + 1)).alias("slot"))
+    frame = Window.partitionBy("vendor_id", "slot").orderBy("second").rangeBetween(1 - seconds, Window.currentRow)
+    sums = seen.withColumns({"trips": F.sum("n").over(frame), "revenue": F.sum("amount").over(frame)})
+    return sums.where("slot = own").select("vendor_id", "pickup_datetime", "trips", "revenue")
+
+
 def distance_quantiles(accepted: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of trip distance per pickup hour.
 
@@ -182,6 +197,10 @@ def vendor_daily_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
     return vendor_daily_revenue(accepted_trips_for(spark, folder))
 
 
+def vendor_trailing_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trailing_revenue(accepted_trips_for(spark, folder))
+
+
 def trip_distance_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
     return distance_quantiles(accepted_trips_for(spark, folder))
 
@@ -228,6 +247,9 @@ TRIPS_BY_SNOWFALL_SQL = _by_condition_sql("snowfall_condition")
 TRIPS_BY_SNOWDEPTH_SQL = _by_condition_sql("snowdepth_condition")
 TRIPS_BY_TEMPERATURE_SQL = _by_condition_sql("temperature_condition")
 TRIPS_BY_RAIN_SQL = _by_condition_sql("rain_condition")
+VENDOR_TRAILING_REVENUE_SQL = _from_enriched("""
+SELECT DISTINCT vendor_id, pickup_datetime, count(*) OVER hour AS trips, sum(total_amount) OVER hour AS revenue FROM trip_accepted
+WINDOW hour AS (PARTITION BY vendor_id ORDER BY pickup_datetime RANGE BETWEEN INTERVAL 3599 SECOND PRECEDING AND CURRENT ROW)""")
 VENDOR_DAILY_REVENUE_SQL = _from_enriched(
     "SELECT vendor_id, trip_date, count(*) AS trips, sum(total_amount) AS revenue, avg(trip_distance) AS mean_distance "
     "FROM trip_accepted GROUP BY ALL")

@@ -105,8 +105,27 @@ def flight_punctuality(flights: DataFrame, on_time_below: int = 15) -> DataFrame
     )
 
 
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def delay_seasons(flights: DataFrame) -> DataFrame:
+    """Each carrier's mean arrival delay in every calendar month and over all its flights, side by side.
+
+    The months are fixed, so all columns exist whatever the data holds, and one pass makes them all.
+    """
+    flown = flights.where(~F.coalesce(F.col("CANCELLED").try_cast("int") == 1, F.lit(False))).select(
+        "OP_CARRIER", F.month(parse_slash_date("FL_DATE")).alias("month"), delay_minutes("ARR_TIME", "CRS_ARR_TIME").alias("delay")
+    ).dropna(subset=["month", "delay"])
+    months = [F.avg(F.when(F.col("month") == n, F.col("delay"))).alias(name) for n, name in enumerate(MONTHS, 1)]
+    return flown.groupBy("OP_CARRIER").agg(*months, F.avg("delay").alias("all_year"))
+
+
 # ------------------------------------------------------------------ queries
 
+def flight_delay_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_seasons(load_flight_text(spark, folder))
+
+
 def flight_punctuality_query(spark: SparkSession, folder: str) -> DataFrame:
     return flight_punctuality(load_flight_text(spark, folder))
 
@@ -206,3 +225,10 @@ flown AS (
 SELECT OP_CARRIER, year(day) AS yr, month(day) AS mm, count(*) AS flights, count(*) FILTER (WHERE off) AS cancelled,
        avg(dep) AS mean_dep_delay, avg(arr) AS mean_arr_delay, avg(CAST(arr < 15 AS INTEGER)) AS on_time_share
 FROM flown GROUP BY 1, 2, 3"""
+
+FLIGHT_DELAY_SEASONS_SQL = f"""
+WITH flown AS (
+  SELECT OP_CARRIER, month({_SLASH_DATE}) AS m, {_delay_sql("ARR_TIME", "CRS_ARR_TIME")} AS delay
+  FROM flight_records WHERE coalesce(TRY_CAST(CANCELLED AS INTEGER), 0) <> 1)
+SELECT OP_CARRIER, {", ".join(f"avg(delay) FILTER (WHERE m = {n})" for n in range(1, 13))}, avg(delay) AS all_year
+FROM flown WHERE m IS NOT NULL AND delay IS NOT NULL GROUP BY 1"""

@@ -60,6 +60,26 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_subtotals(lines: DataFrame) -> DataFrame:
+    """Lines, invoices, quantity and value per country and product, per country, per product and in total.
+
+    ``level`` names the grouping of a row, so that lines without a stock code stay apart from subtotals.  Lines are first
+    added up per invoice: the levels then share one small table, and each invoice counts once in each of them.
+    """
+    per_invoice = lines.groupBy("Country", "StockCode", "InvoiceNo").agg(
+        F.count("*").alias("lines"), F.sum("Quantity").alias("quantity"), F.sum(line_value()).alias("value")
+    )
+    grouped = per_invoice.groupingSets(
+        [("Country", "StockCode"), ("Country",), ("StockCode",), ()], "Country", "StockCode"
+    ).agg(
+        F.grouping_id().alias("without"), F.sum("lines").alias("lines"), F.count_distinct("InvoiceNo").alias("invoices"),
+        F.sum("quantity").cast("bigint").alias("quantity"), money(F.sum("value")).alias("value"),
+    )
+    level = F.element_at(F.array(*map(F.lit, ("country_product", "country", "product", "total"))), (F.col("without") + 1).cast("int"))
+    # Without any line there is no total either.
+    return grouped.where("lines > 0").select(level.alias("level"), "Country", "StockCode", "lines", "invoices", "quantity", "value")
+
+
 INVOICE_TOTALS_SQL_TEXT = """
 SELECT Country, InvoiceNo,
        CAST(sum(Quantity) AS BIGINT) AS TotalQuantity,
@@ -167,6 +187,10 @@ def cancellation_share_query(spark: SparkSession, folder: str) -> DataFrame:
     return cancellation_share(load_invoices(spark, folder))
 
 
+def sales_subtotals_query(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_subtotals(load_invoices(spark, folder))
+
+
 # ------------------------------------------------------ expected-result SQL
 
 _VALUE = "CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(20,6))"
@@ -208,3 +232,14 @@ SELECT Country, count(DISTINCT InvoiceNo) AS invoices,
        CAST(count(DISTINCT CASE WHEN starts_with(InvoiceNo, 'C') THEN InvoiceNo END) AS DOUBLE)
          / count(DISTINCT InvoiceNo) AS share
 FROM invoice_lines GROUP BY 1"""
+SALES_SUBTOTALS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{level}' AS level, {country} AS Country, {product} AS StockCode, count(*) AS lines, count(DISTINCT InvoiceNo) AS invoices,
+       CAST(sum(Quantity) AS BIGINT) AS quantity,
+       CAST(round(sum(CAST(Quantity AS DECIMAL(18,0)) * CAST(UnitPrice AS DECIMAL(18,6))), 2) AS DOUBLE) AS value
+FROM invoice_lines GROUP BY {keys} HAVING count(*) > 0"""
+    for level, country, product, keys in (
+        ("country_product", "Country", "StockCode", "Country, StockCode"), ("country", "Country", "NULL", "Country"),
+        ("product", "NULL", "StockCode", "StockCode"), ("total", "NULL", "NULL", "()"),
+    )
+)
