@@ -18,6 +18,7 @@ from feedcraft.operators import sessions as S
 from feedcraft.sinks.writers import write_parquet_partitioned
 from feedcraft.streaming.clicks import CLICK_TEXT_SCHEMA
 from feedcraft.streaming.sinks import BATCH, finished_batches, run_to_end
+from feedcraft.workspace import checkpoint_root
 
 #: Days and groups of users in a part of the table.
 SPAN_DAYS, USER_GROUPS = 7, 4
@@ -59,33 +60,30 @@ def _stretches(old: DataFrame, new: DataFrame, gap: int) -> tuple[DataFrame, Dat
         near = old.join(days, [*_PART, "user_id", "day"], "left_semi").select("user_id", "click_ts", F.lit(None).cast("long").alias("new_day"))
         both = near.unionByName(new.select("user_id", "click_ts", F.col("day").alias("new_day")))
         # Two clicks exactly one gap apart lie in different sessions, but the second one's active time depends on the first.
-        clicks = S.with_gaps(both, gap + 1).select("user_id", "click_ts", "new_day", F.col("_sec").alias("sec"), F.col("_island").alias("stretch")).persist()
+        clicks = S.with_gaps(both, gap + 1).select("user_id", "click_ts", "new_day", F.col("_sec").alias("sec"), F.col("_island").alias("stretch")).checkpoint()
         ends = clicks.groupBy("user_id", "stretch").agg(
             F.min("sec").alias("first"), F.max("sec").alias("last"), F.min("new_day").alias("from_day"), F.max("new_day").alias("to_day")
-        ).where("from_day is not null").persist()
+        ).where("from_day is not null").checkpoint()
         unknown = (_day(F.col("first") - gap) < F.col("from_day") - reach) | (_day(F.col("last") + gap) > F.col("to_day") + reach)
         if ends.where(unknown).isEmpty():
             return clicks, ends
-        clicks.unpersist()
-        ends.unpersist()
         reach *= 2
 
 
 def merge_clicks(clicks: DataFrame, path: str, batch_id: int, gap: int = 3600, cap: int = 7200) -> None:
     """Work parsed valid ``clicks`` into the table at ``path`` as its batch ``batch_id``."""
+    checkpoint_root(clicks.sparkSession)
     day = _day(F.unix_timestamp("click_ts")).alias("day")
-    new = clicks.select("user_id", "click_ts", day).persist()
+    new = clicks.select("user_id", "click_ts", day)
     old = _stored(clicks.sparkSession, path, batch_id).select("*", day)
     around, ends = _stretches(old, new, gap)
-    affected = around.join(ends.select("user_id", "stretch"), ["user_id", "stretch"], "left_semi").select("user_id", "click_ts").persist()
+    affected = around.join(ends.select("user_id", "stretch"), ["user_id", "stretch"], "left_semi").select("user_id", "click_ts")
     sessions = _in_parts(S.sessionize(affected, gap, cap).select("*", day))
     covered = ends.select("user_id", "first", "last", F.explode(F.sequence(_day(F.col("first")), _day(F.col("last")))).alias("day"))
     changed = _in_parts(covered.select("user_id", "day")).select(*_PART).distinct()
-    replaced = [old["user_id"] == covered["user_id"], old["day"] == covered["day"], F.unix_timestamp(old["click_ts"]).between(covered["first"], covered["last"])]
-    others = old.join(covered, replaced, "left_anti").join(changed, _PART, "left_semi")
+    replaced = F.expr("a.user_id = b.user_id and a.day = b.day and unix_timestamp(a.click_ts) between b.first and b.last")
+    others = old.alias("a").join(covered.alias("b"), replaced, "left_anti").join(changed, _PART, "left_semi")
     write_parquet_partitioned(sessions.select(*_COLUMNS, *_PART).unionByName(others.select(*_COLUMNS, *_PART)), f"{path}/{BATCH}={batch_id}", _PART)
-    for kept in (around, ends, affected, new):
-        kept.unpersist()
 
 
 def session_table_stream(spark: SparkSession, source: str, out_dir: str, gap: int = 3600, cap: int = 7200, files_per_batch: int = 1) -> None:
