@@ -2,42 +2,41 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What each blank-separated part of an access-log line must look like, from the start of the line to the
-# quote that opens the agent.
-ACCESS_LOG_PARTS = {
-    "host": r"\S+",
-    "identity": r"\S+",
-    "user": r"\S+",
-    "time": r"\[[\w:/]+",
-    "zone": r"[+-]\d{4}\]",
-    "method": r'"\S+',
-    "path": r"\S+",
-    "protocol": r'\S+"',
-    "status": r"\d{3}",
-    "size": r"\S+",
-    "referrer": r'"\S+"',
-}
+
+def _is_words(text: Column, count: int) -> Column:
+    """Whether a text is so many words with one blank between each."""
+    words = F.split(text, " ")
+    return (F.size(words) == count) & ~F.array_contains(words, "")
 
 
 def access_log_fields(line: Column | str) -> dict[str, Column]:
-    """Host, time, path, referrer, status and size of a log line; empty strings when a part is missing or malformed."""
-    parts = F.split(F.col(line) if isinstance(line, str) else line, " ", len(ACCESS_LOG_PARTS) + 1)
-    part = {name: F.get(parts, F.lit(i)) for i, name in enumerate(ACCESS_LOG_PARTS)}
-    matches = F.get(parts, F.lit(len(ACCESS_LOG_PARTS))).startswith('"')
-    for name, form in ACCESS_LOG_PARTS.items():
-        matches = matches & part[name].rlike(f"^(?:{form})$")
+    """Host, time, path, referrer, status and size of a log line; all empty strings if any section is malformed.
+
+    The quotation marks of a line part it into sections: who asked and when, the request, its outcome, the referrer
+    and the agent.  Each is checked for what it must hold, and the fields are taken from the sections.
+    """
+    sections = F.split(F.col(line) if isinstance(line, str) else line, '"', 6)
+    asked, request, outcome, referrer, between, agent = (F.get(sections, F.lit(i)) for i in range(6))
+    when = F.substring_index(asked, " [", -1)
+    who = F.left(asked, F.length(asked) - F.length(when) - 2)
+    status, size = (F.get(F.split(outcome, " "), F.lit(i)) for i in (1, 2))
+    well_formed = [
+        _is_words(who, 3), when.rlike(r"^[\w/:]+ [-+]\d{4}] \z"),
+        _is_words(request, 3), F.concat(F.lit(" "), status, F.lit(" "), size, F.lit(" ")) == outcome, status.rlike(r"^\d{3}\z"),
+        size != "", referrer != "", ~F.contains(referrer, F.lit(" ")), between == " ", agent.isNotNull(),
+        ~F.concat(who, request, outcome, referrer).rlike(r"[\t-\r]"),
+    ]
     fields = {
-        "ip": part["host"],
-        "date": F.concat(F.ltrim(part["time"], F.lit("[")), F.lit(" "), F.rtrim(part["zone"], F.lit("]"))),
-        "request": part["path"],
-        "referrer": part["referrer"].substr(F.lit(2), F.length(part["referrer"]) - 2),
-        "status": part["status"],
-        "size": part["size"],
+        "ip": F.substring_index(who, " ", 1), "date": F.rtrim(when, F.lit("] ")), "request": F.get(F.split(request, " "), F.lit(1)),
+        "referrer": referrer, "status": status, "size": size,
     }
-    return {name: F.when(matches, value).otherwise("") for name, value in fields.items()}
+    return {name: F.when(reduce(and_, well_formed), value).otherwise("") for name, value in fields.items()}
 
 
 def url_origin(url: Column | str) -> Column:

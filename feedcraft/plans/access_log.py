@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcraft.functions.text import ACCESS_LOG_PARTS, access_log_fields, url_origin
+from feedcraft.functions.text import access_log_fields, url_origin
 from feedcraft.sources.readers import read_table
 
 LOG_DATE_PATTERN = "dd/MMM/yyyy"
@@ -72,16 +72,18 @@ def log_traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------ expected-result SQL
 
-_PARTS_MATCH = " AND ".join(
-    f"regexp_full_match(p[{i}], '{form}')" for i, form in enumerate(ACCESS_LOG_PARTS.values(), 1)
-)
+_LOG_SECTIONS = """
+SELECT string_split(q[1], ' ') AS who, string_split(q[2], ' ') AS asked, string_split(q[3], ' ') AS outcome, q[4] AS source,
+       coalesce(len(q) >= 6 AND len(who) = 6 AND len(asked) = 3 AND len(outcome) = 4 AND list_contains(['['], who[4][1]) AND q[5] = ' '
+                AND NOT list_contains(who[:5], '') AND NOT list_contains(asked, '') AND who[6] = '' AND outcome[1] || outcome[4] = ''
+                AND regexp_full_match(who[4][2:], '[A-Za-z0-9_:/]+') AND regexp_full_match(who[5], '[+-][0-9]{4}.') AND who[5][6] = ']'
+                AND regexp_full_match(outcome[2], '[0-9]{3}') AND outcome[3] <> '' AND source <> ''
+                AND NOT regexp_matches(concat(q[1], q[2], q[3], replace(source, ' ', chr(9))), '[\t-\r]'), false) AS ok
+FROM (SELECT string_split(value, '"') AS q FROM access_log_lines)"""
 ACCESS_LOG_TABLE_SQL = f"""
-SELECT CASE WHEN ok THEN p[1] ELSE '' END AS ip,
-       CASE WHEN ok THEN p[4][2:] || ' ' || p[5][:5] ELSE '' END AS date,
-       CASE WHEN ok THEN p[7] ELSE '' END AS request,
-       CASE WHEN ok THEN p[11][2:-2] ELSE '' END AS referrer
-FROM (SELECT p, coalesce({_PARTS_MATCH} AND starts_with(p[12], '"'), false) AS ok
-      FROM (SELECT string_split(value, ' ') AS p FROM access_log_lines))"""
+SELECT CASE WHEN ok THEN who[1] ELSE '' END AS ip, CASE WHEN ok THEN who[4][2:] || ' ' || who[5][:5] ELSE '' END AS date,
+       CASE WHEN ok THEN asked[2] ELSE '' END AS request, CASE WHEN ok THEN source ELSE '' END AS referrer
+FROM ({_LOG_SECTIONS})"""
 REFERRER_REPORT_SQL = f"""
 WITH p AS ({ACCESS_LOG_TABLE_SQL})
 SELECT CASE WHEN len(string_split(referrer, '/')) >= 3
@@ -89,11 +91,9 @@ SELECT CASE WHEN len(string_split(referrer, '/')) >= 3
        count(*) AS count
 FROM p WHERE trim(referrer) <> '-' GROUP BY 1"""
 LOG_TRAFFIC_DAILY_SQL = f"""
-WITH p AS (SELECT p, try_strptime(p[4][2:] || ' ' || p[5][:5], '%d/%b/%Y:%H:%M:%S %z') AS moment
-           FROM (SELECT string_split(value, ' ') AS p FROM access_log_lines)
-           WHERE {_PARTS_MATCH} AND starts_with(p[12], '"'))
-SELECT CAST(moment AS DATE) AS log_date, count(*) AS requests, count(*) FILTER (WHERE p[9][1] = '4') AS client_errors,
-       count(*) FILTER (WHERE p[9][1] = '5') AS server_errors,
-       CAST(coalesce(sum(CASE WHEN regexp_full_match(p[10], '\\d+') THEN TRY_CAST(p[10] AS BIGINT) END), 0) AS BIGINT) AS bytes,
+WITH p AS (SELECT outcome, try_strptime(who[4][2:] || ' ' || who[5][:5], '%d/%b/%Y:%H:%M:%S %z') AS moment FROM ({_LOG_SECTIONS}) WHERE ok)
+SELECT CAST(moment AS DATE) AS log_date, count(*) AS requests, count(*) FILTER (WHERE outcome[2][1] = '4') AS client_errors,
+       count(*) FILTER (WHERE outcome[2][1] = '5') AS server_errors,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(outcome[3], '\\d+') THEN TRY_CAST(outcome[3] AS BIGINT) END), 0) AS BIGINT) AS bytes,
        (client_errors + server_errors) / requests AS error_share
 FROM p WHERE moment IS NOT NULL GROUP BY 1"""
