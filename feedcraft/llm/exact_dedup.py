@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcraft.llm.storage import read_table, stored
+from feedcraft.llm.storage import ROW, numbered, only, read_table, stored
 from feedcraft.workspace import scratch_dir
 
 #: Characters that do not count when texts are compared.
@@ -55,7 +55,7 @@ def deduplicate(documents: DataFrame, index: DigestIndex) -> DataFrame:
     """Decide for each document of a delivery whether its text is new.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Among equal new texts the row
-    with the most characters stays, then the one with the smallest id.  Texts that an earlier delivery
+    with the most characters stays, then the one with the smallest id; rows without one come last.  Texts that an earlier delivery
     brought are dropped in favour of the row kept then.  Returns ``doc_id``, ``keep_id``, ``group_size``
     (copies in the delivery that brought the text first), ``kept`` and ``digest``, one row per document;
     an empty delivery gives an empty result and leaves the index as it is.
@@ -63,7 +63,7 @@ def deduplicate(documents: DataFrame, index: DigestIndex) -> DataFrame:
     keys = stored(
         documents.select("doc_id", text_digest(F.col("text")).alias("digest"), F.length("text").alias("chars")), "digests"
     )
-    best = F.min(F.struct(-F.coalesce("chars", F.lit(0)), "doc_id"))["doc_id"]
+    best = F.min(F.struct(-F.coalesce("chars", F.lit(0)), F.isnull("doc_id"), "doc_id"))["doc_id"]
     found = keys.groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
     index.append(stored(index.unseen(found), "new_digests"))
     return keys.join(index.rows(), "digest").select(
@@ -83,6 +83,16 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose text no better copy has."""
-    kept = deduplicate(docs, new_index(spark)).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of equal texts: the longest, then the one with the smallest id.
+
+    Rows without an id come last, and of rows that repeat an id and text one stays.
+    """
+    rows = numbered(docs)
+    place = F.struct(F.isnull("doc_id"), F.col("doc_id"), F.col(ROW).alias("row"))
+    keys = rows.select(text_digest(F.col("text")).alias("digest"), F.length("text").alias("chars"), place.alias("place"))
+    best = F.min(F.struct(-F.coalesce("chars", F.lit(0)), "place"))["place"]["row"]
+    found = stored(keys.groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("group_size")), "digests")
+    index = new_index(spark)
+    new = stored(index.unseen(found), "new_digests")
+    index.append(new)
+    return only(rows, new.withColumnRenamed("keep_id", "doc_id"))

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedcraft.llm.storage import read_table, stored
+from feedcraft.llm.storage import ROW, by_row, numbered, read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Times that a document may be used.
@@ -26,6 +26,8 @@ WEIGHTS = (5, 2, 1)
 #: Output shards, and words in a block.
 SHARDS, BLOCK = 64, 10_000
 SEED = 42
+#: Bytes of text that one task writes of a shard, about.
+PART_BYTES = 128 << 20
 
 #: Parts of a source in which its documents are put in line, so that a large source is no single task.
 _LINE_PARTS = 1024
@@ -175,7 +177,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix, shard by shard in random order; one that is used again comes again."""
-    copies = mix(docs).select(F.col("doc_id").alias("id"), F.explode("copies").alias("copy"))
-    chosen = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
-    return chosen.repartition(SHARDS, "copy.shard").sortWithinPartitions("copy.shard", "copy.place").select(docs.columns)
+    """The documents of the mix, shard by shard in random order; one that is used again comes again.
+
+    A shard is written by as many tasks as its size calls for, each with a random part of it.
+    """
+    rows = numbered(docs)
+    copies = mix(by_row(rows, "source", "text")).select(F.col("doc_id").alias(ROW), F.explode("copies").alias("_copy"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // (SHARDS * PART_BYTES)
+    place = [F.col("_copy.shard"), F.pmod("_copy.place", F.lit(parts)), F.col("_copy.place")]
+    return rows.join(copies, ROW).repartition(SHARDS * parts, *place[:2]).sortWithinPartitions(*place).select(docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from feedcraft.llm.storage import read_table, stored
+from feedcraft.llm.storage import ROW, by_row, numbered, only, read_table, stored
 
 #: Documents below this probability of being good are rejected.
 THRESHOLD = 0.5
@@ -137,6 +137,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the classifier does not reject."""
-    kept = score(docs, _good(read_table(spark, folder, "labels"))).where(F.col("quality") >= THRESHOLD)
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """The documents that the classifier does not reject; each row is judged by itself, also if ids repeat or are missing."""
+    rows = numbered(docs)
+    labels = _good(read_table(spark, folder, "labels")).withColumnRenamed("doc_id", "labelled")
+    labels = rows.select("doc_id", ROW).join(labels, F.col("doc_id") == F.col("labelled")).select(F.col(ROW).alias("doc_id"), "good")
+    return only(rows, score(by_row(rows, "source", "lang", "text"), labels).where(F.col("quality") >= THRESHOLD))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feedcraft.llm.components import connected_components
-from feedcraft.llm.storage import read_table, stored
+from feedcraft.llm.storage import by_row, numbered, only, read_table, stored
 
 #: Bit distance up to which fingerprints are linked; the variants are laid out for this distance.
 MAX_DISTANCE = 3
@@ -173,6 +173,6 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near duplicates, the first in the table; ids may repeat or be missing."""
+    rows = numbered(docs)
+    return only(rows, near_duplicates(by_row(rows, "text")).where("doc_id = component_id"))

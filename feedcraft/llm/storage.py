@@ -7,10 +7,15 @@ repeating the work that made them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedcraft.workspace import scratch_dir
 
 
+#: Column that numbers rows while decisions on them are made.
+ROW = "_row_of_this_stage"
+
+
 class Stored:
     """A table that this run has written; ``rows`` reads it, ``remove`` deletes its files."""
 
@@ -31,6 +36,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return Stored(df, purpose).rows
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` with a number of its own for each row, also of rows that are alike or have no id."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
+
+def by_row(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of :func:`numbered` rows with the row's number as ``doc_id``, for decisions on single rows."""
+    return rows.select(F.col(ROW).alias("doc_id"), *columns)
+
+
+def only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Those :func:`numbered` rows whose number is a ``doc_id`` in ``chosen``, without their numbers."""
+    return rows.join(chosen.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder that holds one Parquet file or folder for each table."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
