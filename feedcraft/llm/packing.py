@@ -133,7 +133,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None) -> DataF
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Null and empty texts take the
     one token that ends them, repeated rows are packed each for itself, and an empty table gives no rows.
     """
-    return pack(token_pieces(documents, CAPACITY, vocabulary))
+    return pack(token_pieces(documents, CAPACITY, vocabulary)).withColumn("piece", F.col("piece").cast("int"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

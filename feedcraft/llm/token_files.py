@@ -35,10 +35,9 @@ LANES = 2048
 _BITS = 20  # the frequencies add up to 2 ** _BITS
 _LOW = np.uint64(1 << 31)  # states stay from here up to 2 ** 63
 _WORD = np.uint64(32)
-_BLOCK_ROW = (
-    "part int, block long, start long, doc_ids array<long>, sizes array<long>, words binary, checkpoints binary, "
-    "marks array<long>, checksum long"
-)
+_PLACE = [("part", pa.int32()), ("block", pa.int64()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))]
+_PLACE_ROW = "part int, block long, start long, doc_ids array<long>, sizes array<long>"
+_BLOCK_ROW = f"{_PLACE_ROW}, words binary, checkpoints binary, marks array<long>, checksum long"
 
 
 class Frequencies:
@@ -113,23 +112,45 @@ def _send_frequencies(table: DataFrame):
     return table.sparkSession.sparkContext.broadcast((rows[:, 0].tobytes(), rows[:, 1].tobytes()))
 
 
-def _token_ids(documents: DataFrame, vocabulary: str | None) -> DataFrame:
+def _plain_blocks(documents: DataFrame, vocabulary: str | None) -> DataFrame:
+    """The ids of all documents in order, in blocks that end with a document.
+
+    The texts are brought in order before they are encoded, so ids are never shuffled.  They take two bytes each if the
+    vocabulary allows it.
+    """
     sent = send_vocabulary(documents.sparkSession, vocabulary)
+    kind = np.dtype("<u2" if encoder(sent).greatest < 1 << 16 else "<u4")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(sent).packed_ids
+        encode, part = encoder(sent).packed_ids, TaskContext.get().partitionId()
+        docs, texts, size, start, number = [], [], 0, 0, 0
+
+        def block() -> pa.RecordBatch:
+            ids = np.frombuffer(b"".join(texts), "<u4").astype(kind).tobytes()
+            row = {"part": part, "block": number, "start": start, "doc_ids": docs, "sizes": [len(t) // 4 for t in texts], "ids": ids}
+            return pa.RecordBatch.from_pylist([row | {"width": kind.itemsize}], schema)
+
         for batch in batches:
-            found = [encode(text.as_py()) + END.to_bytes(4, "little") for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                docs.append(doc)
+                texts.append(encode(text) + END.to_bytes(4, "little"))
+                size += len(texts[-1]) // 4
+                if size >= BLOCK:
+                    yield block()
+                    docs, texts, size, start, number = [], [], 0, start + size, number + 1
+        if docs:
+            yield block()
 
-    return documents.mapInArrow(work, "doc_id long, ids binary")
+    schema = pa.schema([*_PLACE, ("ids", pa.binary()), ("width", pa.int32())])
+    ordered = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return ordered.mapInArrow(work, f"{_PLACE_ROW}, ids binary, width int")
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
+        for ids, width in zip(batch.column("ids"), batch.column("width").to_pylist()):
+            more = np.bincount(np.frombuffer(ids.as_buffer(), f"<u{width}"), minlength=len(counts))
             more[: len(counts)] += counts
             counts = more
     seen = np.flatnonzero(counts)
@@ -140,47 +161,27 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str | None =
     """Write the token ids of all documents, in ascending order of ``doc_id``, to the new folder ``path``.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Every document ends with ``END``,
-    so null and empty texts have one id.  An empty table gives files without blocks.
+    so null and empty texts have one id.  Documents that share an id stand side by side, those without one first.  An
+    empty table gives files without blocks.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    tokens = Stored(_token_ids(texts, vocabulary), "token_ids")
-    counts = tokens.rows.select("ids").mapInArrow(_count_ids, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    plain = Stored(_plain_blocks(documents.select(F.col("doc_id").cast("long"), "text"), vocabulary), "token_ids")
+    counts = plain.rows.select("ids", "width").mapInArrow(_count_ids, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     counts.write.parquet(f"{path}/frequencies")
     table = _send_frequencies(spark.read.parquet(f"{path}/frequencies"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part = _shared(*table.value), TaskContext.get().partitionId()
-        docs, texts, size, start, number = [], [], 0, 0, 0
-
-        def block() -> pa.RecordBatch:
-            packed = b"".join(texts)
-            words, states, marks = coder.encode(np.frombuffer(packed, "<u4"))
-            row = {
-                "part": part, "block": number, "start": start, "doc_ids": docs, "sizes": [len(t) // 4 for t in texts],
-                "words": words.tobytes(), "checkpoints": states.tobytes(), "marks": marks.tolist(), "checksum": crc32(packed),
-            }
-            return pa.RecordBatch.from_pylist([row], schema)
-
+        coder = _shared(*table.value)
         for batch in batches:
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-                docs.append(doc)
-                texts.append(ids)
-                size += len(ids) // 4
-                if size >= BLOCK:
-                    yield block()
-                    docs, texts, size, start, number = [], [], 0, start + size, number + 1
-        if docs:
-            yield block()
-
-    whole = pa.list_(pa.int64())
-    schema = pa.schema([
-        ("part", pa.int32()), ("block", pa.int64()), ("start", pa.int64()), ("doc_ids", whole), ("sizes", whole),
-        ("words", pa.binary()), ("checkpoints", pa.binary()), ("marks", whole), ("checksum", pa.int64()),
-    ])
-    ranged = tokens.rows.select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ranged.mapInArrow(work, _BLOCK_ROW).write.option("compression", "none").parquet(f"{path}/blocks")
-    tokens.remove()
+            for row in batch.to_pylist():
+                ids = np.frombuffer(row.pop("ids"), f"<u{row.pop('width')}").astype("<u4")
+                words, states, marks = coder.encode(ids)
+                row |= {"words": words.tobytes(), "checkpoints": states.tobytes(), "marks": marks.tolist(), "checksum": crc32(ids.tobytes())}
+                yield pa.RecordBatch.from_pylist([row], schema)
+
+    schema = pa.schema([*_PLACE, ("words", pa.binary()), ("checkpoints", pa.binary()), ("marks", pa.list_(pa.int64())), ("checksum", pa.int64())])
+    plain.rows.mapInArrow(work, _BLOCK_ROW).write.option("compression", "none").parquet(f"{path}/blocks")
+    plain.remove()
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

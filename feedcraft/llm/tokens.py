@@ -80,6 +80,7 @@ class TextEncoder:
     def __init__(self, vocabulary: str):
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.encode_special_tokens = True  # their strings inside a text are ordinary text
+        self.greatest = max(tokenizer.get_vocab().values())  # of all ids
         self.first = _Parts(tokenizer, "")
         self.later = _Parts(tokenizer, " ", self.first)
 
