@@ -127,7 +127,7 @@ def _suspect_windows(documents: DataFrame, window: int) -> DataFrame:
 
 def _met_once(hashes: DataFrame, keys: list[str], place: str) -> DataFrame:
     """The places whose hash no other place has."""
-    once = hashes.groupBy(*keys).agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in (*_KEY, place)])
+    once = hashes.groupBy(*keys).agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in (*_KEY, place)])
     return once.where("n = 1").select(*_KEY, place)
 
 
@@ -147,7 +147,10 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Dat
     document.  Null texts are empty.  Rows that repeat a document, with its id or another or none, are copies of each
     other and lose their windows like any.  An empty table gives no rows.  ``window`` must be 21 words or more.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("mark"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # An id that is not repeated tells a document apart; otherwise its text must help, at eight more bytes for every hash.
+    unclear = texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    texts = texts.withColumn("mark", F.lit(0).cast("long") if unclear.isEmpty() else F.xxhash64("text"))
     lone = _met_once(_anchors(texts, window), ["hash"], "anchor").groupBy(*_KEY, F.expr("anchor div 64").alias("page"))
     pages = lone.agg(F.expr("bit_or(shiftleft(1L, cast(anchor % 64 as int)))").alias("bits"))
     anchors = Stored(pages.groupBy(*_KEY).agg(F.collect_list(F.struct("page", "bits")).alias("lone")), "lone_anchors").rows

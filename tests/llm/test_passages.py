@@ -90,3 +90,11 @@ def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
 
 def test_no_documents_give_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_single_ids_suffice_to_tell_documents_apart(spark):
+    words = [f"w{n}" for n in range(60)]
+    texts = [" ".join(words), " ".join(words[20:] + ["x"]), "other " * 10, None]
+    rows = [(i or None, text, "x", None) for i, text in enumerate(texts)]
+    got = passage_dedup.without_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == {i or None: left for i, left in enumerate(without_repeats(texts, 35))}
