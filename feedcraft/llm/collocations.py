@@ -3,8 +3,8 @@
 Counting every phrase of a corpus costs far more than counting those that can be frequent.  So those frequent in a sample
 are proposed first.  A full pass then counts them and their border: every phrase that is not proposed itself while both
 phrases one word shorter inside it are.  If something on the border proves frequent, the sample has missed it, and a
-further pass counts the phrases around it.  When a pass finds nothing beyond what was proposed, no frequent phrase
-can be left, and all counts are exact, whatever the sample held.
+further pass counts the longer phrases that hold it.  Every frequent phrase is then counted: the least part of it that was
+not proposed lies on the border.  So all counts are exact, whatever the sample held.
 
 What is proposed goes to the tasks as a bitmap of fixed size.  Phrases that share a bit with a proposed one are
 counted for nothing, but none is lost, so a corpus that outgrows the bitmap takes longer and gives the same result.
@@ -30,7 +30,7 @@ SAMPLE, EASED = 0.1, 0.3
 #: The bitmap of proposed phrases has two to this power bits (8 MB).
 BITS = 26
 #: Words that a task counts at a time.
-CHUNK = 3_000_000
+CHUNK = 1_000_000
 
 _COUNTS = "lang string, words int, phrase string, f long"
 _SCHEMA = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("f", pa.int64())])
@@ -73,16 +73,16 @@ def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _tally(lang: str, numbers: np.ndarray, words: _Words, proposed, counted) -> Iterator[pa.RecordBatch]:
+def _tally(lang: str, numbers: np.ndarray, words: _Words, proposed, counted, missed) -> Iterator[pa.RecordBatch]:
     """Count the phrases in a run of words of one language.
 
-    ``proposed`` and ``counted`` are bitmaps: of phrases to count with their border, and of those for which an earlier
-    pass has done so.
+    ``proposed``, ``counted`` and ``missed`` are bitmaps: of phrases to count with their border, of those for which an
+    earlier pass has done so, and of those that it found on the border, to be counted with all phrases that hold them.
     """
     said, hashes = np.array(words.said, object), np.array(words.hashes, np.uint64)[numbers]
     at = np.flatnonzero(numbers)  # where the phrases of this length begin
     phrase, key = np.full(len(numbers), xxh64_intdigest(lang.encode()), np.uint64), np.zeros(len(numbers), np.int64)
-    old = np.full(len(at), counted is not None)
+    old, holds_missed = np.full(len(at), counted is not None), np.zeros(len(at), bool)
     if counted is None:
         yield pa.record_batch([[lang], [0], [""], [len(at)]], schema=_SCHEMA)
     for length in range(1, LONGEST + 1):
@@ -103,24 +103,28 @@ def _tally(lang: str, numbers: np.ndarray, words: _Words, proposed, counted) ->
                  pa.array(times[shown][i : i + 100_000], pa.int64())], schema=_SCHEMA)
         # A phrase one word longer matters if both phrases of the present length in it are proposed.
         known = _holds(proposed, phrase[at])
+        if missed is not None:
+            holds_missed |= _holds(missed, phrase[at])
+            known |= holds_missed
         key[at] = which
         before = _holds(counted, phrase[at]) & old if counted is not None else np.zeros(len(at), bool)
         follows = np.append(at[1:] == at[:-1] + 1, False)
         both = known & np.append(known[1:], False) & follows
         old = (before & np.append(before[1:], False))[both]
+        holds_missed = (holds_missed | np.append(holds_missed[1:], False))[both]
         at = at[both]
         if not len(at):
             return
 
 
-def phrase_counts(documents: DataFrame, proposed: Broadcast, counted: Broadcast | None = None) -> DataFrame:
+def phrase_counts(documents: DataFrame, proposed: Broadcast, counted: Broadcast | None = None, missed: Broadcast | None = None) -> DataFrame:
     """Occurrences of phrases as ``lang, words, phrase, f``, summed over all ``documents``; see :func:`_tally`.
 
     Rows of zero words hold the number of words of a language.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps = [b and np.frombuffer(b.value, np.uint8) for b in (proposed, counted)]
+        maps = [b and np.frombuffer(b.value, np.uint8) for b in (proposed, counted, missed)]
         words, waiting, size = _Words(), {}, 0
 
         def rest() -> Iterator[pa.RecordBatch]:
@@ -162,17 +166,21 @@ def _bitmap(phrases: DataFrame) -> bytes:
     return bytes(whole)
 
 
-def _count_until_closed(documents: DataFrame, least: int, proposed: bytes) -> DataFrame:
-    """Count the ``proposed`` phrases, then those around frequent ones on their border, until no border holds any."""
-    counts, counted = None, None
-    while True:
-        now = documents.sparkSession.sparkContext.broadcast(proposed)
-        found = Stored(phrase_counts(documents, now, counted).where((F.col("f") >= least) | (F.col("words") == 0)), "phrases").rows
-        counts = found if counts is None else counts.union(found)
-        wider = (np.frombuffer(_bitmap(found), np.uint8) | np.frombuffer(proposed, np.uint8)).tobytes()
+def _frequent(found: DataFrame, least: int) -> DataFrame:
+    return Stored(found.where((F.col("f") >= least) | (F.col("words") == 0)), "phrases").rows
+
+
+def _proposals(sample: DataFrame, least: int) -> bytes:
+    """The bits of all phrases that occur ``least`` times in the sample, found one length after the other."""
+    proposed, counted = bytes(1 << BITS - 3), None
+    for _ in range(LONGEST):
+        now = sample.sparkSession.sparkContext.broadcast(proposed)
+        found = np.frombuffer(_bitmap(_frequent(phrase_counts(sample, now, counted), least)), np.uint8)
+        wider = (found | np.frombuffer(proposed, np.uint8)).tobytes()
         if wider == proposed:
-            return counts
+            break
         proposed, counted = wider, now
+    return proposed
 
 
 def frequent_phrases(documents: DataFrame, least: int = FREQUENT, sample: float = SAMPLE) -> DataFrame:
@@ -182,11 +190,15 @@ def frequent_phrases(documents: DataFrame, least: int = FREQUENT, sample: float
     empty.  A to Z are lower-cased; phrases lie within pieces of text that punctuation and line breaks end.  Returns
     ``lang, words, phrase, f`` and for each language a row of zero words with the number of all its words.
     """
-    texts = documents.select("lang", "text")
-    drawn = Stored(texts.sample(sample, seed=42), "phrase_sample").rows
-    eased = max(2, round(EASED * sample * least))  # few phrases should be missed, since each may cost a further pass
-    proposed = _bitmap(_count_until_closed(drawn, eased, bytes(1 << BITS - 3)))
-    return _count_until_closed(texts, least, proposed)
+    texts, send = documents.select("lang", "text"), documents.sparkSession.sparkContext.broadcast
+    eased = max(2, round(EASED * sample * least))  # few phrases should be missed, since they cost another pass
+    known = _proposals(Stored(texts.sample(sample, seed=42), "phrase_sample").rows, eased)
+    proposed = send(known)
+    found = _frequent(phrase_counts(texts, proposed), least)
+    missed = (np.frombuffer(_bitmap(found), np.uint8) & ~np.frombuffer(known, np.uint8)).tobytes()
+    if not any(missed):
+        return found
+    return found.union(_frequent(phrase_counts(texts, proposed, proposed, send(missed)), least))
 
 
 def collocations(documents: DataFrame, least: int = FREQUENT, top: int = TOP, sample: float = SAMPLE) -> DataFrame:
