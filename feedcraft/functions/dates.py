@@ -16,11 +16,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(column: Column | str, pattern: str) -> Column:
-    """Text to timestamp by a datetime pattern; NULL when it does not fit."""
-    return F.try_to_timestamp(_col(column), F.lit(pattern))
-
-
 def parse_date(column: Column | str, pattern: str, layout: str | None = None) -> Column:
     """Text to date by a datetime pattern, optionally only when it matches ``layout`` (a regex)."""
     col = _col(column)
@@ -53,16 +48,6 @@ def assemble_date(day: Column | str, month: Column | str, year: Column | str) ->
     return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def whole_number(column: Column | str) -> Column:
-    """Text to int, NULL unless the text is a whole number (so '1.0' is NULL)."""
-    return _col(column).try_cast("int")
-
-
-def iso_week(column: Column | str) -> Column:
-    """ISO-8601 week number (1-53) without its year."""
-    return F.weekofyear(_col(column))
-
-
 def wall_clock_format(column: Column | str) -> Column:
     """Timestamp as ``yyyy-MM-dd'T'HH:mm:ss.SSS`` followed by a literal ``Z``."""
     return F.concat(F.date_format(_col(column), "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("Z"))

@@ -47,6 +47,8 @@ def url_origin(url: Column | str) -> Column:
 
 # Characters a cleaned token keeps by default: ASCII letters and digits.
 NOT_ASCII_ALNUM = r"[^a-zA-Z0-9]"
+# The same for a text whose words are still to be split at blanks.
+NOT_ASCII_WORDS = r"[^a-zA-Z0-9 ]+"
 
 
 def clean_token(token: Column | str, drop_pattern: str = NOT_ASCII_ALNUM) -> Column:

@@ -32,12 +32,6 @@ def check_columns(df: DataFrame, names: Iterable[str], where: str = "frame") ->
         raise MissingColumnsError(missing, where)
 
 
-def header_matches(expected: Iterable[str], actual: Iterable[str]) -> bool:
-    """True when every expected name occurs among the actual names, both compared trimmed."""
-    have = {a.strip() for a in actual}
-    return all(e.strip() in have for e in expected)
-
-
 def require_columns(df: DataFrame, expected: Sequence[str], where: str = "feed") -> DataFrame:
     """Header contract: trim the frame's column names, then require every expected name.
 
@@ -49,6 +43,7 @@ def require_columns(df: DataFrame, expected: Sequence[str], where: str = "feed")
 
 
 def rename_checked(df: DataFrame, renames: dict[str, str]) -> DataFrame:
+    """Rename columns (old name to new); an error lists every old name that the frame lacks."""
     check_columns(df, renames.keys())
     return df.withColumnsRenamed(renames)
 

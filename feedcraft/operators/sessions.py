@@ -9,8 +9,8 @@ cap), so they are built from ordinary window functions and aggregates:
 1. **Gaps and islands, skew-safe.**  Each click's gap to the user's previous
    click and its *island* number (islands are separated by gaps >= ``gap``)
    are computed inside ``(user, day)`` windows.  A per-user window over the
-   much smaller per-day summary carries the previous day's last click and
-   the island count across day boundaries.  A user holding a large share of
+   much smaller summary of each day's pieces between such gaps carries the
+   last click and the island count across day boundaries.  A user holding a large share of
    all clicks is therefore spread over many tasks instead of one.
 2. **Cap inside islands.**  An island shorter than ``cap`` is one session
    starting at its first click, which is the common case and needs no more
@@ -37,11 +37,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcraft.functions.dates import wall_clock_format
+from feedcraft.workspace import stored
 
 CLICK_PATTERN = "yyyy-MM-dd HH:mm:ss"
 DAY_SECONDS = 86_400
 
-_SEC, _DAY, _LGAP, _LBREAKS, _ISLAND = "_sec", "_day", "_lgap", "_lbreaks", "_island"
+_SEC, _DAY, _LGAP, _PIECE, _ISLAND = "_sec", "_day", "_lgap", "_piece", "_island"
+_PIECE_KEYS = ["user_id", _DAY, _PIECE]
 
 
 def parse_clicks(raw: DataFrame, ts_col: str = "click_ts", user_col: str = "user_id",
@@ -55,37 +57,34 @@ def is_valid_click() -> Column:
     return F.col("user_id").isNotNull() & F.col("click_ts").isNotNull()
 
 
+def _gaps_within_days(clicks: DataFrame, gap: int, bucket_seconds: int) -> DataFrame:
+    """Valid clicks with the gap to their user's click before on the same day, and the day's pieces between long gaps numbered."""
+    valid = clicks.where(is_valid_click()).withColumn(_SEC, F.unix_timestamp("click_ts"))
+    valid = valid.withColumn(_DAY, F.floor(F.col(_SEC) / F.lit(bucket_seconds)))
+    in_day = Window.partitionBy("user_id", _DAY).orderBy(_SEC)
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = valid.withColumn(_LGAP, F.col(_SEC) - F.lag(_SEC).over(in_day))
+    return within.withColumn(_PIECE, F.count_if(F.col(_LGAP) >= gap).over(so_far))
+
+
+def _islands(within: DataFrame, gap: int) -> DataFrame:
+    """One row per piece of :func:`_gaps_within_days`: its first and last second, the gap before it and its island."""
+    in_time = Window.partitionBy("user_id").orderBy("_first")
+    pieces = within.groupBy(*_PIECE_KEYS).agg(F.min(_SEC).alias("_first"), F.max(_SEC).alias("_last"))
+    pieces = pieces.withColumn("_first_gap", F.coalesce(F.col("_first") - F.lag("_last").over(in_time), F.lit(0)))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return pieces.withColumn(_ISLAND, F.count_if(F.col("_first_gap") >= gap).over(so_far))
+
+
 def with_gaps(clicks: DataFrame, gap: int, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Valid clicks with ``gap`` (seconds since the user's previous click, 0 for the first)
     and an island number that grows by one at each gap of at least ``gap`` seconds.
 
     Extra input columns are kept.
     """
-    valid = clicks.where(is_valid_click()).withColumn(_SEC, F.unix_timestamp("click_ts"))
-    valid = valid.withColumn(_DAY, F.floor(F.col(_SEC) / F.lit(bucket_seconds)))
-    local_w = Window.partitionBy("user_id", _DAY).orderBy(_SEC)
-    running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = valid.withColumn(_LGAP, F.col(_SEC) - F.lag(_SEC).over(local_w))
-    is_break = F.coalesce((F.col(_LGAP) >= gap).cast("int"), F.lit(0))
-    local = local.withColumn(_LBREAKS, F.sum(is_break).over(running))
-
-    days_w = Window.partitionBy("user_id").orderBy(_DAY)
-    summary = (
-        local.groupBy("user_id", _DAY)
-        .agg(F.min(_SEC).alias("_first"), F.max(_SEC).alias("_last"), F.max(_LBREAKS).alias("_breaks"))
-        .withColumn("_prev_last", F.lag("_last").over(days_w))
-    )
-    first_break = F.coalesce((F.col("_first") - F.col("_prev_last") >= gap).cast("int"), F.lit(0))
-    summary = summary.select(
-        "user_id", _DAY,
-        F.coalesce(F.col("_first") - F.col("_prev_last"), F.lit(0)).alias("_first_gap"),
-        (F.coalesce(F.sum(F.col("_breaks") + first_break).over(days_w.rowsBetween(Window.unboundedPreceding, -1)),
-                    F.lit(0)) + first_break).alias("_island_base"),
-    )
-    joined = local.join(summary, ["user_id", _DAY])
-    return joined.withColumn("gap", F.coalesce(F.col(_LGAP), F.col("_first_gap"))).withColumn(
-        _ISLAND, F.col("_island_base") + F.col(_LBREAKS)
-    ).drop(_LGAP, _LBREAKS, "_first_gap", "_island_base")
+    within = _gaps_within_days(clicks, gap, bucket_seconds)
+    joined = within.join(_islands(within, gap).select(*_PIECE_KEYS, "_first_gap", _ISLAND), _PIECE_KEYS)
+    return joined.withColumn("gap", F.coalesce(_LGAP, "_first_gap")).drop(_LGAP, _PIECE, "_first_gap")
 
 
 def _entering_starts(days: DataFrame, cap: int) -> DataFrame:
@@ -151,30 +150,34 @@ def sessionize(clicks: DataFrame, gap: int = 3600, cap: int = 7200,
     """``user_id, session_id, click_ts, activity_time`` for every row of parsed ``clicks``.
 
     ``activity_time`` is the gap when it is at most ``gap``, else 0; both are
-    NULL for clicks with a NULL user or time.
+    NULL for clicks with a NULL user or time.  The clicks are read at once and kept with their gaps in a table
+    of their own, from which everything else is worked out.
     """
-    gapped = with_gaps(clicks, gap, bucket_seconds)
-    keys = ["user_id", _ISLAND, _DAY]
+    within = _gaps_within_days(clicks, gap, bucket_seconds)
+    within = stored(within.unionByName(clicks.where(~is_valid_click()), allowMissingColumns=True), "click_gaps")
+    valid = within.where(F.col(_SEC).isNotNull())
     island_w = Window.partitionBy("user_id", _ISLAND)
-    spans = (
-        gapped.groupBy(*keys).agg(F.min(_SEC).alias("_first"), F.max(_SEC).alias("_last"))
-        .withColumn("_opened", F.min("_first").over(island_w))
-        .withColumn("_long", F.max("_last").over(island_w) - F.col("_opened") >= cap)
-    )
-    short = spans.where(~F.col("_long")).select(*keys, F.array("_opened").alias("_starts"))
-    days = gapped.select(*keys, _SEC).join(spans.where("_long").select(*keys, "_opened"), keys).groupBy(*keys).agg(
+    pieces = _islands(valid, gap).withColumn("_opened", F.min("_first").over(island_w))
+    pieces = stored(pieces.withColumn("_long", F.max("_last").over(island_w) - F.col("_opened") >= cap), "click_islands")
+
+    # An island has one piece a day, since within a day only a long gap ends a piece.
+    keys = ["user_id", _ISLAND, _DAY]
+    days = valid.join(pieces.where("_long"), _PIECE_KEYS).groupBy(*keys).agg(
         F.first("_opened").alias("_opened"), F.array_sort(F.collect_set(_SEC)).alias("_secs")
     )
-    long = days.join(_entering_starts(days, cap), keys).select(
+    cut = days.join(_entering_starts(days, cap), keys).select(
         *keys, _session_starts(F.col("_entering"), F.col("_secs"), cap).alias("_starts")
     )
-    assigned = gapped.join(short.unionByName(long), keys).withColumn(
+    starts = pieces.join(cut, keys, "left").select(
+        *_PIECE_KEYS, "_first_gap", F.coalesce("_starts", F.array("_opened")).alias("_starts")
+    )
+    assigned = valid.join(starts, _PIECE_KEYS).withColumn("gap", F.coalesce(_LGAP, "_first_gap")).withColumn(
         "_start", _latest_at_or_before(F.col("_starts"), F.col(_SEC))
     )
     session_id = F.md5(F.concat(wall_clock_format(F.timestamp_seconds("_start")), F.col("user_id")))
     activity = F.when(F.col("gap") <= gap, F.col("gap")).otherwise(F.lit(0)).cast("bigint")
     sessions = assigned.select("user_id", session_id.alias("session_id"), "click_ts", activity.alias("activity_time"))
-    invalid = clicks.where(~is_valid_click()).select(
+    invalid = within.where(F.col(_SEC).isNull()).select(
         "user_id", F.lit(None).cast("string").alias("session_id"), "click_ts",
         F.lit(None).cast("bigint").alias("activity_time"),
     )
@@ -183,7 +186,7 @@ def sessionize(clicks: DataFrame, gap: int = 3600, cap: int = 7200,
 
 def event_gaps(clicks: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """``user_id, click_ts, gap`` for every valid click."""
-    return with_gaps(clicks, 1, bucket_seconds).select("user_id", "click_ts", F.col("gap").cast("bigint"))
+    return with_gaps(clicks, bucket_seconds, bucket_seconds).select("user_id", "click_ts", F.col("gap").cast("bigint"))
 
 
 def click_history(clicks: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -192,7 +195,7 @@ def click_history(clicks: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataF
     Equal times are ordered with the larger gap first: of clicks in the same
     second, only the first can have a non-zero gap.
     """
-    gapped = with_gaps(clicks, 1, bucket_seconds)
+    gapped = with_gaps(clicks, bucket_seconds, bucket_seconds)
     items = F.array_sort(F.collect_list(F.struct(F.col(_SEC), (-F.col("gap")).alias("_neg"),
                                                  F.col("click_ts"), F.col("gap").cast("bigint").alias("gap"))))
     return gapped.groupBy("user_id").agg(items.alias("_items")).select(

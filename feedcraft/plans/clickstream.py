@@ -179,20 +179,27 @@ def sessionize_half_day(spark: SparkSession, folder: str) -> DataFrame:
     return S.sessionize(load_clicks(spark, folder), gap=43_200, cap=86_400)
 
 
-def active_time_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return active_time(stored_sessions(spark, folder), ["yr", "mm", "dd"])
+def sessions_for_reports(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The stored session table at ``table`` or, without one, the sessions of the clicks in ``folder``, not stored by day."""
+    if table:
+        return read_sessions(spark, table)
+    return with_calendar_keys(S.sessionize(load_clicks(spark, folder), SESSION_GAP, SESSION_CAP))
 
 
-def active_time_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return active_time(stored_sessions(spark, folder), ["yr", "mm"])
+def active_time_daily(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return active_time(sessions_for_reports(spark, folder, table), ["yr", "mm", "dd"])
 
 
-def session_summary_query(spark: SparkSession, folder: str) -> DataFrame:
-    return session_summary(stored_sessions(spark, folder))
+def active_time_monthly(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return active_time(sessions_for_reports(spark, folder, table), ["yr", "mm"])
 
 
-def top_users_by_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return top_users(active_time(stored_sessions(spark, folder), ["yr", "mm"]))
+def session_summary_query(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return session_summary(sessions_for_reports(spark, folder, table))
+
+
+def top_users_by_activity(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return top_users(active_time(sessions_for_reports(spark, folder, table), ["yr", "mm"]))
 
 
 def event_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedcraft.operators import quality as Q
+from feedcraft.operators.schema import cast_by_spec
 from feedcraft.plans import trips as TR
 from feedcraft.sinks.writers import write_csv, write_parquet_partitioned
 from feedcraft.workspace import scratch_dir
@@ -202,7 +205,7 @@ def typed_readings(weather_raw: DataFrame) -> DataFrame:
     """Weather rows with a parseable date, traces replaced and measures cast, arrival order kept."""
     keep = (ARRIVAL,) if ARRIVAL in weather_raw.columns else ()
     prepared = TR.prepare_weather(weather_raw, keep)
-    return prepared.select(*TR.typed_weather_columns(), *keep).where(F.col("weather_date").isNotNull())
+    return cast_by_spec(prepared, TR.WEATHER_TYPES).where(F.col("weather_date").isNotNull())
 
 
 def latest_per_key(rows: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
@@ -222,6 +225,39 @@ def current_weather(weather_raw: DataFrame) -> DataFrame:
     return latest_per_key(typed_readings(weather_raw), "weather_date", ARRIVAL, TR.WEATHER_MEASURES)
 
 
+def weather_calendar(readings: DataFrame) -> DataFrame:
+    """Every day from the first to the last of ``readings`` (one row per date), with missing measures estimated.
+
+    A measure that is NULL or negative where it may not be lies on the straight line between its nearest known
+    days, rounded to its scale; before the first and after the last known day it keeps that day's value.
+    ``estimated`` counts such measures.  The ordered part has one row per calendar day, however large the feeds.
+    """
+    span = readings.agg(F.min("weather_date").alias("first"), F.max("weather_date").alias("last")).where("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("weather_date")).join(readings, "weather_date", "left")
+    scale = TR.WEATHER_DECIMAL[1]
+    up_to_now, from_now = (Window.orderBy("weather_date").rowsBetween(*frame) for frame in
+                           ((Window.unboundedPreceding, Window.currentRow), (Window.currentRow, Window.unboundedFollowing)))
+    sides, values, missing = [], [], []
+    for m in TR.WEATHER_MEASURES:
+        known = F.col(m).isNotNull() & ((F.col(m) >= 0) if m in TR.WEATHER_NON_NEGATIVE else F.lit(True))
+        # Whole steps of the last decimal place keep the arithmetic exact.
+        steps = F.struct(F.col("weather_date").alias("day"), (F.col(m) * 10**scale).cast("decimal(20,0)").alias("steps"))
+        reading = F.when(known, steps)
+        sides += [F.last(reading, True).over(up_to_now).alias(f"{m}_before"), F.first(reading, True).over(from_now).alias(f"{m}_after")]
+        before, after = f"{m}_before", f"{m}_after"
+        length = f"datediff({after}.day, {before}.day)"
+        sum_ = f"({before}.steps * datediff({after}.day, weather_date) + {after}.steps * datediff(weather_date, {before}.day))"
+        between = f"CAST(sign({sum_}) AS INT) * ((2 * abs({sum_}) + {length}) div (2 * {length}))"
+        value = f"CASE WHEN {length} > 0 THEN {between} ELSE coalesce({before}.steps, {after}.steps) END"
+        values.append(F.expr(f"CAST(CAST({value} AS DECIMAL(20,0)) * {10**-scale:.{scale}f} AS DECIMAL({TR.WEATHER_DECIMAL[0]},{scale}))").alias(m))
+        missing.append(F.expr(f"CAST(NOT ({before}.day <=> weather_date) AS INT)"))
+    return days.select("weather_date", *sides).select("weather_date", *values, reduce(add, missing).alias("estimated"))
+
+
+def weather_calendar_query(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_calendar(current_weather(TR.load_feeds(spark, folder)[1]))
+
+
 def merge_latest_readings(spark: SparkSession, table_path: str, delivery: DataFrame) -> DataFrame:
     """Merge a delivery of weather rows into the keyed table at ``table_path``.
 
@@ -325,3 +361,19 @@ FEED_PROFILE_SQL = " UNION ALL ".join(
     [_profile_sql("trip", "trip_records", c) for c in TR.TRIP_COLUMNS]
     + [_profile_sql("weather", "weather_days", c) for c in TR.WEATHER_COLUMNS]
 )
+WEATHER_CALENDAR_SQL = f"""
+WITH {CURRENT_WEATHER_CTE.strip()},
+days AS (SELECT CAST(unnest(generate_series(min(weather_date), max(weather_date), INTERVAL 1 DAY)) AS DATE) AS weather_date FROM weather_current),
+known AS (SELECT weather_date AS day, measure, CAST(value * 10000 AS HUGEINT) AS steps
+          FROM (UNPIVOT weather_current ON {", ".join(TR.WEATHER_MEASURES)} INTO NAME measure VALUE value)
+          WHERE value >= 0 OR measure NOT IN ({", ".join(f"'{m}'" for m in TR.WEATHER_NON_NEGATIVE)})),
+grid AS (SELECT weather_date, unnest({TR.WEATHER_MEASURES}) AS measure FROM days),
+sides AS (SELECT g.weather_date, g.measure, a.day AS d0, a.steps AS s0, b.day AS d1, b.steps AS s1, b.day - a.day AS n,
+                 a.steps * (b.day - g.weather_date) + b.steps * (g.weather_date - a.day) AS total
+          FROM grid g ASOF LEFT JOIN known a ON g.measure = a.measure AND g.weather_date >= a.day
+          ASOF LEFT JOIN known b ON g.measure = b.measure AND g.weather_date <= b.day),
+filled AS (SELECT weather_date, measure, d0 IS DISTINCT FROM weather_date AS guessed,
+                  CASE WHEN n > 0 THEN sign(total) * ((2 * abs(total) + n) // (2 * n)) ELSE coalesce(s0, s1) END AS steps FROM sides)
+SELECT weather_date, {", ".join(f"CAST(max(steps) FILTER (WHERE measure = '{m}') AS DECIMAL(20,0)) * 0.0001 AS {m}" for m in TR.WEATHER_MEASURES)},
+       count(*) FILTER (WHERE guessed) AS estimated
+FROM filled GROUP BY 1"""

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from feedcraft.functions.dates import parse_slash_date
 from feedcraft.sinks import writers as W
-from feedcraft.sources.readers import read_csv_typed, read_json_typed, read_parquet, read_table
+from feedcraft.sources.readers import read_csv_typed, read_json_typed, read_table
 from feedcraft.workspace import scratch_dir
 
 FLIGHT_DATE_PATTERN = "M/d/y"

@@ -14,14 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedcraft.functions.bands import rain_band, snow_band, temperature_band
 from feedcraft.operators import quality as Q
-from feedcraft.operators.schema import CastSpec, cast_expression, require_columns
+from feedcraft.operators.schema import CastSpec, cast_by_spec, cast_expression, rename_checked, replace_token, require_columns
 from feedcraft.sinks.writers import write_parquet_partitioned
 from feedcraft.sources.readers import read_csv_by_header, read_table
 
@@ -140,12 +139,7 @@ def prepare_weather(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names extra columns carried through unchanged.
     """
     df = require_columns(raw, WEATHER_COLUMNS, "weather feed").select(*WEATHER_COLUMNS, *keep)
-    df = df.withColumnRenamed("date", "weather_date")
-    return df.replace({TRACE_TOKEN: TRACE_VALUE}, subset=WEATHER_MEASURES)
-
-
-def typed_weather_columns() -> list:
-    return [cast_expression(F.col(s.name), s).alias(s.name) for s in WEATHER_TYPES]
+    return replace_token(rename_checked(df, {"date": "weather_date"}), WEATHER_MEASURES, TRACE_TOKEN, TRACE_VALUE)
 
 
 def weather_bands() -> list:
@@ -170,7 +164,7 @@ WEATHER_OUTPUT = ["weather_date", *WEATHER_MEASURES]
 
 def validate_weather(raw: DataFrame, on_null: str = "drop") -> Validated:
     """Rename, trace replacement, casts, staged rules and bands for a text weather feed."""
-    typed = prepare_weather(raw).select(*typed_weather_columns())
+    typed = cast_by_spec(prepare_weather(raw), WEATHER_TYPES)
     stages = weather_stages()
     annotated = Q.annotate(typed, stages, on_null)
     accepted = Q.accepted_rows(annotated, [*[F.col(c) for c in WEATHER_OUTPUT], *weather_bands()])
@@ -242,16 +236,10 @@ def run_trip_weather_job(trips_raw: DataFrame, weather_raw: DataFrame, out_dir:
     trips = validate_trips(trips_raw)
     weather = validate_weather(weather_raw)
     outputs = JobOutputs(f"{out_dir}/enriched", f"{out_dir}/trip_rejects", f"{out_dir}/weather_rejects")
-    # Both outputs of a feed come from one annotated frame; keep it rather than re-reading the feed.
-    trips.annotated.persist(StorageLevel.MEMORY_AND_DISK)
-    weather.annotated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet_partitioned(trips.rejected, outputs.trip_rejects, ["rejectreason"])
-        write_parquet_partitioned(weather.rejected, outputs.weather_rejects, ["rejectreason"])
-        write_parquet_partitioned(enrich_by_day(trips.accepted, weather.accepted), outputs.enriched, ["weather_date"])
-    finally:
-        trips.annotated.unpersist()
-        weather.annotated.unpersist()
+    # Each output scans its feed anew: checking rows again costs less than keeping a copy of the whole feed.
+    write_parquet_partitioned(trips.rejected, outputs.trip_rejects, ["rejectreason"])
+    write_parquet_partitioned(weather.rejected, outputs.weather_rejects, ["rejectreason"])
+    write_parquet_partitioned(enrich_by_day(trips.accepted, weather.accepted), outputs.enriched, ["weather_date"])
     return outputs
 
 

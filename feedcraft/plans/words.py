@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcraft.functions.text import NOT_ASCII_ALNUM, clean_token
+from feedcraft.functions.text import NOT_ASCII_WORDS, clean_token
 from feedcraft.sources.readers import read_table
 
 
-def tokenize(df: DataFrame, column: str, out: str, separator: str = " ") -> DataFrame:
-    """One row per piece of ``column`` split on ``separator`` (a regex); other columns are dropped."""
-    return df.select(F.explode(F.split(F.col(column), separator)).alias(out))
-
+def clean_text(df: DataFrame, column: str, out: str, drop_pattern: str = NOT_ASCII_WORDS) -> DataFrame:
+    """``column`` without the characters that match ``drop_pattern``, in lower case; other columns are dropped."""
+    # Lower case comes last: some letters outside ASCII have an ASCII one as their lower case.
+    return df.select(F.lower(clean_token(column, drop_pattern)).alias(out))
 
-def clean_tokens(df: DataFrame, column: str, out: str, drop_pattern: str = NOT_ASCII_ALNUM) -> DataFrame:
-    """Delete characters matching ``drop_pattern`` and drop pieces left empty."""
-    return df.select(clean_token(column, drop_pattern).alias(out)).where(F.col(out) != "")
 
-
-def lowercase_tokens(df: DataFrame, column: str, out: str) -> DataFrame:
-    return df.select(F.lower(F.col(column)).alias(out))
+def tokenize(df: DataFrame, column: str, out: str, separator: str = " ") -> DataFrame:
+    """One row per piece of ``column`` between separators (a regex) that is not empty; other columns are dropped."""
+    return df.select(F.explode(F.split(F.col(column), separator)).alias(out)).where(F.col(out) != "")
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -29,16 +26,15 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def word_counts(df: DataFrame, column: str = "value", separator: str = " ",
-                drop_pattern: str = NOT_ASCII_ALNUM) -> DataFrame:
+                drop_pattern: str = NOT_ASCII_WORDS) -> DataFrame:
     """Split on spaces, keep ASCII letters and digits, lower-case, count: ``lower_cased, count``.
 
-    Counting is a grouping aggregate, so every task pre-counts its own words
-    and only distinct words per task are shuffled.
+    A text is cleaned as a whole before it is split, so ``drop_pattern`` must spare the separators.  Counting is
+    a grouping aggregate: every task pre-counts its own words and only distinct words per task are shuffled.
     """
     return (
-        df.transform(tokenize, column, "_token", separator)
-        .transform(clean_tokens, "_token", "_clean", drop_pattern)
-        .transform(lowercase_tokens, "_clean", "lower_cased")
+        df.transform(clean_text, column, "_clean", drop_pattern)
+        .transform(tokenize, "_clean", "lower_cased", separator)
         .transform(value_counts, "lower_cased")
     )
 

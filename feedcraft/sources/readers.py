@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 import os
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,33 +25,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet file, glob or directory; ``key=value`` directories become partition columns."""
-    return spark.read.parquet(path)
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of one text file, however it is compressed; None if it is empty."""
+    java, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = java.org.apache.hadoop.fs.Path(java.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = codec.createInputStream(stream) if codec else stream
+        return java.java.io.BufferedReader(java.java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """CSV with a header line, every column a string; a missing path is an error.
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The different headers of the CSV files in ``path``, trimmed, each with its files.
 
-    With ``columns``, values are taken by the names in each file's header; see :func:`read_csv_by_header`.
+    Only the first block of each file is read, by several threads at a time.
     """
-    if columns is not None:
-        return read_csv_by_header(spark, path, columns)
-    return spark.read.option("header", True).csv(path)
-
-
-def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The different headers of the CSV files in ``path``, trimmed, each with its files."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("order"), "value",
-    )
-    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "order").alias("header"))
-    found = first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()  # as long as the list of files
+    files = spark.read.text(path).inputFiles()
     headers = defaultdict(list)
-    for row in found:
-        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
-        headers[tuple(name.strip() for name in names)] += row["files"]
+    with ThreadPoolExecutor(16) as pool:
+        for file, line in zip(files, pool.map(lambda file: _first_line(spark, file), files)):
+            if line is not None:
+                names = next(csv.reader([line.removeprefix("\ufeff")]), [])
+                headers[tuple(name.strip() for name in names)].append(file)
     return dict(headers)
 
 

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -47,3 +47,10 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in local:
         os.makedirs(os.path.dirname(local), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once and return it as read back, so that whatever builds on it does not repeat its work."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
