@@ -59,7 +59,7 @@ def locate(turns: Sequence[Turn], template: Template, context: Sequence[Turn] =
         before = whole
 
 
-def format_conversations(conversations: DataFrame, template: Template = marked_turns, learn: str = "assistant") -> DataFrame:
+def format_conversations(conversations: DataFrame, template: Template = marked_turns, learn: str = "assistant", local: bool | None = None) -> DataFrame:
     """Render every conversation; its rows' ``formatted`` texts in order of ``turn`` are the whole output.
 
     ``conversations`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.  Null roles
@@ -68,12 +68,15 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     ``formatted``, ``in_loss`` marks turns of the role to ``learn``, ``rewrites`` those at which the template
     changed earlier output; their ``formatted`` then holds everything up to them.
 
-    Conversations are rendered in blocks of 256 turn numbers, so that a very long one is shared by many tasks.
-    A block after the first stands behind one empty user turn: what a template writes only at the start of a
-    conversation comes once, but it cannot look back further than the block.
+    A template may look back as far as it likes: for each turn it gets the conversation from its start, so the work
+    grows with the square of the turns.  One that
+    renders each turn by itself can be declared ``local``, as :func:`marked_turns` is.  Conversations are then
+    rendered in blocks of 256 turn numbers, each but the first behind one empty user turn, so that a very long
+    one is shared by many tasks.
     """
     text = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
-    block = F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(0)).alias("block")
+    local = template is marked_turns if local is None else local
+    block = (F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(0)) if local else F.lit(0).cast("long")).alias("block")
     turns = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), text("role"), text("text"), block)
     turns = turns.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "turn", "role", "text")
 

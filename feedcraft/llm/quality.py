@@ -88,12 +88,16 @@ def _shrunk(groups: DataFrame, toward: Column, spread: Column) -> Column:
     return (F.col("total") * spread + toward) / (F.col("n") * spread + 1)
 
 
-def _spread(groups: DataFrame, mean: float) -> float:
-    """Variance between the groups' true means over the variance of documents, by the method of moments."""
-    size, square = groups.agg(F.sum("n"), F.sum(F.col("n") * (F.col("total") / F.col("n") - mean) ** 2)).first()
-    count = groups.count()
+def _spread(groups: DataFrame, mean: float, around: Column | None = None, centres: int = 1) -> float:
+    """Variance of the groups' true means over the variance of documents, by the method of moments.
+
+    The variance is taken around the common ``mean`` or, for groups within larger ones, ``around`` the mean of the
+    larger group that each is in, of which there are ``centres``.
+    """
+    off = F.col("total") / F.col("n") - (F.lit(mean) if around is None else around)
+    size, square, count = groups.agg(F.sum("n"), F.sum(F.col("n") * off**2), F.count("*")).first()
     within = mean * (1 - mean)
-    return max(0.0, square - within * (count - 1)) / size / within
+    return max(0.0, square - within * (count - centres)) / size / within
 
 
 def score(documents: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang") -> DataFrame:
@@ -111,7 +115,12 @@ def score(documents: DataFrame, labels: DataFrame, site: str = "source", section
     sites = sections.groupBy(site).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     size, total = sites.agg(F.sum("n"), F.sum("total")).first()
     mean = total / size if size else 0.5
-    between_sites, between_sections = (_spread(g, mean) if size else 0.0 for g in (sites, sections))
+    between_sites = between_sections = 0.0
+    if size:
+        between_sites = _spread(sites, mean)
+        own = sites.select(F.col(site).alias("s"), (F.col("total") / F.col("n")).alias("site_mean"))
+        nested = sections.join(own, F.col(site).eqNullSafe(F.col("s")))
+        between_sections = _spread(nested, mean, F.col("site_mean"), sites.count())
 
     prior = sites.select(F.col(site).alias("s"), _shrunk(sites, F.lit(mean), F.lit(between_sites)).alias("prior"))
     expected = sections.join(prior, F.col(site).eqNullSafe(F.col("s"))).select(
