@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedcraft.llm.storage import read_table
 
+# A quotation mark opens a value only behind "=", and a tag that never ends takes the rest of the page.  Possessive
+# repeats keep the time in line with the length, whatever the markup.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S
 )
 _ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _TOKEN = re.compile(r"[a-z]+")
@@ -56,6 +59,7 @@ class Page:
         self.parent, self.tag, self.hint, self.text, self.links = [-1], ["html"], [0], [None], [0]
         self.children = [0]
         self._open, self._run, self._linked, self._in_link = [0], [], 0, 0
+        self._open_tags = Counter()
         at, end = 0, len(source)
         while at < end:
             found = _TAG.search(source, at)
@@ -102,9 +106,15 @@ class Page:
         if name in ("html", "body", "head") or name in VOID:
             return
         while self.tag[self._open[-1]] in ("p", name if name in ("li", "dt", "dd", "tr", "td", "th", "option") else "p"):
-            self._open.pop()  # these end where the next begins
+            self._pop()  # these end where the next begins
         words = {name, *(w for a in _ATTRIBUTE.findall(attributes) for w in _TOKEN.findall(a.lower()))} if attributes else {name}
         self._open.append(self._add(name, len(words & FOR) - 2 * len(words & AGAINST), None, 0))
+        self._open_tags[name] += 1
+
+    def _pop(self) -> str:
+        name = self.tag[self._open.pop()]
+        self._open_tags[name] -= 1
+        return name
 
     def _close(self, name: str) -> None:
         if name in INLINE:
@@ -112,9 +122,9 @@ class Page:
             return
         self._flush()
         self._in_link = 0
-        tags = [self.tag[i] for i in self._open]
-        if name in tags[1:]:
-            del self._open[len(tags) - 1 - tags[::-1].index(name) :]
+        if self._open_tags[name]:
+            while self._pop() != name:
+                pass
 
     def features(self) -> np.ndarray:
         """One row per node."""
@@ -279,6 +289,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages have an empty text, and an empty table gives no rows.
     """
     kept = [c for c in pages.columns if c not in ("html", "text")]
+    plain = [f"kept{i}" for i in range(len(kept))]  # the real names may hold dots
     trees = pages.sparkSession.sparkContext.broadcast(fitted_trees())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,9 +297,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 texts = pa.array(main_texts(part.column("html").to_pylist(), trees.value), pa.string())
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), texts], [*kept, "text"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in plain), texts], [*plain, "text"])
 
-    return pages.select(*kept, "html").mapInArrow(work, pages.select(kept).schema.add("text", "string"))
+    named = pages.select(*["`" + c.replace("`", "``") + "`" for c in kept], "html").toDF(*plain, "html")
+    return named.mapInArrow(work, named.drop("html").schema.add("text", "string")).toDF(*kept, "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -246,3 +247,21 @@ def test_sections_are_expected_near_their_site(spark):
     sections = spark.createDataFrame(rows, "site string, section string, n long, total double")
     site_mean = quality.F.when(quality.F.col("site") == "good", 0.9).otherwise(0.1)
     assert quality._spread(sections, 0.5, site_mean, 2) == 0 < quality._spread(sections, 0.5)
+
+
+@pytest.mark.parametrize("source", ["<b " * 60_000, "<p a='" * 30_000, "<div>" * 20_000 + "x" + "</div>" * 20_000, "<div>" * 9_000 + "</section>" * 30_000])
+def test_odd_markup_takes_no_longer_than_its_length_calls_for(source):
+    start = time.process_time()
+    html_pages.Page(source)
+    assert time.process_time() - start < 5  # seconds; work that grew with the square would take minutes
+
+
+def test_quotation_marks_inside_tags():
+    page = html_pages.Page("""<p title=it's>one</p><p title="a > b">two</p><p title='"'>three</p><p it's>four</p>""")
+    assert [text for text in page.text if text] == ["one", "two", "three", "four"]
+
+
+def test_page_columns_may_have_dots_in_their_names(spark):
+    given = spark.createDataFrame([(1, "<article><p>Some words, in an article.</p></article>")], "`a.b` long, html string")
+    found = html_pages.extract_text(given)
+    assert found.columns == ["a.b", "text"] and found.first()[0] == 1
