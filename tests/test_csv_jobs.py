@@ -54,3 +54,11 @@ def test_survey_comments_may_hold_line_breaks(spark, tmp_path):
     plain = write(tmp_path / "plain", one=rows)
     for read in (survey.read_survey_csv(spark, headed), survey.read_survey_lines(spark, plain)):
         assert sorted((r.Age, r.Country) for r in read.collect()) == [(30, "Chile"), (50, "Chile")]
+
+
+def test_checking_files_with_different_headers_keeps_the_plan_small(spark, tmp_path):
+    one = write(tmp_path / "one", a=",".join(TR.TRIP_COLUMNS) + "\n")
+    two = write(tmp_path / "two", a=",".join(TR.TRIP_COLUMNS) + "\n", b=",".join(reversed(TR.TRIP_COLUMNS)) + "\n")
+    rejected = [TR.validate_trips(read_csv_by_header(spark, path, TR.TRIP_COLUMNS)).rejected for path in (one, two)]
+    plans = [len(df._jdf.queryExecution().optimizedPlan().toString()) for df in rejected]
+    assert plans[1] < 3 * plans[0]
