@@ -28,9 +28,10 @@ def read_trip_stream(spark: SparkSession, source: str, fmt: str = "parquet", fil
     )
 
 
-def validate_trip_stream(spark: SparkSession, source: str, out_dir: str, fmt: str = "parquet") -> tuple[str, str]:
+def validate_trip_stream(spark: SparkSession, source: str, out_dir: str, fmt: str = "parquet",
+                         files_per_batch: int = 1) -> tuple[str, str]:
     """Append accepted trips and quarantined rejects as they arrive; restartable from ``out_dir``."""
-    validated = TR.validate_trips(read_trip_stream(spark, source, fmt))
+    validated = TR.validate_trips(read_trip_stream(spark, source, fmt, files_per_batch))
     accepted, rejects = f"{out_dir}/accepted", f"{out_dir}/rejects"
     run_to_end(append_files(validated.accepted, accepted, f"{out_dir}/_checkpoints/accepted"))
     run_to_end(append_files(validated.rejected, rejects, f"{out_dir}/_checkpoints/rejects"))
@@ -38,9 +39,9 @@ def validate_trip_stream(spark: SparkSession, source: str, out_dir: str, fmt: st
 
 
 def enrich_trip_stream(spark: SparkSession, source: str, weather_raw: DataFrame, out_dir: str,
-                       fmt: str = "parquet") -> str:
+                       fmt: str = "parquet", files_per_batch: int = 1) -> str:
     """Accepted streaming trips left-joined to the static accepted weather, appended as they arrive."""
-    trips = TR.validate_trips(read_trip_stream(spark, source, fmt)).accepted
+    trips = TR.validate_trips(read_trip_stream(spark, source, fmt, files_per_batch)).accepted
     weather = TR.validate_weather(weather_raw).accepted
     enriched = TR.enrich_by_day(trips, weather)
     path = f"{out_dir}/enriched"
@@ -48,9 +49,10 @@ def enrich_trip_stream(spark: SparkSession, source: str, weather_raw: DataFrame,
     return path
 
 
-def hourly_pickups_stream(spark: SparkSession, source: str, out_dir: str, fmt: str = "parquet") -> str:
+def hourly_pickups_stream(spark: SparkSession, source: str, out_dir: str, fmt: str = "parquet",
+                          files_per_batch: int = 1) -> str:
     """Accepted trips per one-hour pickup window of each micro-batch, however late its rows arrive."""
-    trips = TR.validate_trips(read_trip_stream(spark, source, fmt)).accepted
+    trips = TR.validate_trips(read_trip_stream(spark, source, fmt, files_per_batch)).accepted
 
     def hourly(batch: DataFrame) -> DataFrame:
         counts = batch.groupBy(F.window("pickup_datetime", "1 hour")).agg(F.count(F.lit(1)).alias("trips"))
