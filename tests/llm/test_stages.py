@@ -10,6 +10,7 @@ from feedcraft.llm.mixing import mixed_documents
 from feedcraft.llm.packing import packed
 from feedcraft.llm.quality import good_documents
 from feedcraft.llm.simhash_dedup import without_near_duplicates
+from feedcraft.llm.storage import ROW, numbered
 
 # Made-up documents: ids repeat or are missing, and the last columns have names that stages use themselves.
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id string, copy string"
@@ -23,6 +24,16 @@ def odd_documents(spark):
     return spark.createDataFrame(rows, COLUMNS)
 
 
+def test_rows_of_files_are_numbered_without_a_copy(spark, tmp_path):
+    odd_documents(spark).repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    rows = numbered(docs)
+    assert set(rows.inputFiles()) >= set(docs.inputFiles())
+    assert sorted(r[ROW] for r in rows.collect()) == list(range(docs.count())) and rows.drop(ROW).columns == docs.columns
+    for others in (docs.union(docs), docs.crossJoin(spark.range(2).toDF("again")), docs.where("lang = 'en'"), docs.limit(3)):
+        assert len({r[ROW] for r in numbered(others).collect()}) == others.count()
+
+
 def plain(text):
     return re.sub(r"[\x20\x09-\x0D]", "", text or "")
 
