@@ -111,5 +111,8 @@ def read_session_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def differing_sessions(table: DataFrame, clicks: DataFrame, gap: int = 3600, cap: int = 7200) -> DataFrame:
     """Rows that only the table has, or only the sessions worked out from all ``clicks`` at once."""
-    sessions = S.sessionize(clicks, gap, cap)
-    return table.exceptAll(sessions).union(sessions.exceptAll(table))
+    sessions = S.sessionize(clicks, gap, cap).select(table.columns)
+    # Counting both at once moves each row once; subtracting either from the other would move it twice.
+    both = table.withColumn("_n", F.lit(1)).unionByName(sessions.withColumn("_n", F.lit(-1)))
+    uneven = both.groupBy(*table.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return uneven.select(*table.columns, F.explode(F.sequence(F.lit(1), F.abs("_n"))).alias("_n")).drop("_n")

@@ -137,3 +137,15 @@ def test_trips_and_weather_meet_whichever_comes_first(spark, data_root, first, t
     assert bag(two_feeds.read_enriched(spark, out)) == bag(TR.enrich_by_day(checked[0].accepted, checked[1].accepted))
     for name, feed in zip(("trip_rejects", "weather_rejects"), checked):
         assert bag(two_feeds.read_batches(spark, f"{out}/{name}")) == bag(feed.rejected)
+
+
+def test_differing_sessions_are_counted_from_both_sides(spark):
+    clicks = spark.sql("select 'a' as user_id, timestamp'2024-01-01 00:00:00' as click_ts from range(3) union all select null, null")
+    sessions = S.sessionize(clicks).collect()
+    table = lambda rows: spark.createDataFrame(rows, "user_id string, session_id string, click_ts timestamp, activity_time bigint")
+    first = next(r for r in sessions if r.user_id)
+    assert session_table.differing_sessions(table(sessions), clicks).isEmpty()
+    assert session_table.differing_sessions(table([first]), clicks).count() == 3  # two copies and the row of nulls
+    compared = session_table.differing_sessions(table([*sessions, first]), clicks)
+    assert compared.collect() == [first]
+    assert compared._jdf.queryExecution().optimizedPlan().toString().count("md5(") == 1  # sessions are worked out once
