@@ -2,11 +2,12 @@
 
 Counting every phrase of a corpus costs far more than counting those that can be frequent.  So those frequent in a sample
 are proposed first.  A full pass then counts them and their border: every phrase that is not proposed itself while both
-phrases one word shorter inside it are.  If something on the border proves frequent, the sample has missed it, and a
-further pass counts the longer phrases that hold it.  Every frequent phrase is then counted: the least part of it that was
-not proposed lies on the border.  So all counts are exact, whatever the sample held.
+phrases one word shorter inside it are.  It counts short hashes instead of texts, which take less room and never come out
+below the phrases' own counts.  A last pass counts the texts of those phrases whose hashes are frequent.  If one of them was
+on the border, the sample has missed it, and longer phrases that hold it are counted as well.  Every frequent phrase is
+among these: the least part of it that was not proposed lies on the border.  So all counts are exact, whatever the sample held.
 
-What is proposed goes to the tasks as a bitmap of fixed size.  Phrases that share a bit with a proposed one are
+What is proposed or frequent goes to the tasks as a bitmap of fixed size.  Phrases that share a bit with such a one are
 counted for nothing, but none is lost, so a corpus that outgrows the bitmap takes longer and gives the same result.
 """
 
@@ -29,6 +30,8 @@ FREQUENT, LONGEST, TOP = 100, 5, 2000
 SAMPLE, EASED = 0.1, 0.3
 #: The bitmap of proposed phrases has two to this power bits (8 MB).
 BITS = 26
+#: Bits of the hashes that stand for phrases until the last pass.
+SHORT = 40
 #: Words that a task counts at a time.
 CHUNK = 1_000_000
 
@@ -73,63 +76,71 @@ def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _tally(lang: str, numbers: np.ndarray, words: _Words, proposed, counted, missed) -> Iterator[pa.RecordBatch]:
-    """Count the phrases in a run of words of one language.
+def _both(chosen: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where a phrase and the one that begins with its second word are both ``chosen``."""
+    return chosen & np.append(chosen[1:], False) & np.append(at[1:] == at[:-1] + 1, False)
 
-    ``proposed``, ``counted`` and ``missed`` are bitmaps: of phrases to count with their border, of those for which an
-    earlier pass has done so, and of those that it found on the border, to be counted with all phrases that hold them.
+
+def _tally_hashes(lang: str, numbers: np.ndarray, words: _Words, proposed, counted) -> Iterator[pa.RecordBatch]:
+    """Count the short hashes of proposed phrases and of their border in a run of words of one language.
+
+    ``proposed`` and ``counted`` are bitmaps; an earlier pass has counted the phrases of the latter and their border.
     """
-    said, hashes = np.array(words.said, object), np.array(words.hashes, np.uint64)[numbers]
+    hashes = np.array(words.hashes, np.uint64)[numbers]
     at = np.flatnonzero(numbers)  # where the phrases of this length begin
-    phrase, key = np.full(len(numbers), xxh64_intdigest(lang.encode()), np.uint64), np.zeros(len(numbers), np.int64)
-    old, holds_missed = np.full(len(at), counted is not None), np.zeros(len(at), bool)
-    if counted is None:
-        yield pa.record_batch([[lang], [0], [""], [len(at)]], schema=_SCHEMA)
+    phrase, old = np.full(len(at), xxh64_intdigest(lang.encode()), np.uint64), np.full(len(at), counted is not None)
+    for length in range(1, LONGEST + 1):
+        phrase = _grown(phrase, hashes[at + length - 1])
+        short, times = np.unique((phrase if counted is None else phrase[~old]) >> np.uint64(64 - SHORT), return_counts=True)
+        yield pa.record_batch([pa.array(short.astype(np.int64)), pa.array(times, pa.int64())], names=["hash", "f"])
+        # A phrase one word longer matters if both phrases of the present length in it are proposed.
+        both = _both(_holds(proposed, phrase), at)
+        if counted is None:
+            old = old[both]
+        else:
+            old = _both(_holds(counted, phrase) & old, at)[both]
+        at, phrase = at[both], phrase[both]
+
+
+def _tally(lang: str, numbers: np.ndarray, words: _Words, frequent, missed) -> Iterator[pa.RecordBatch]:
+    """Count the phrases in a run of words of one language that are ``frequent`` or hold one that was ``missed``."""
+    said, hashes = np.array(words.said, object), np.array(words.hashes, np.uint64)[numbers]
+    at = np.flatnonzero(numbers)
+    phrase, key = np.full(len(at), xxh64_intdigest(lang.encode()), np.uint64), np.zeros(len(at), np.int64)
+    holds_missed = np.zeros(len(at), bool)
+    yield pa.record_batch([[lang], [0], [""], [len(at)]], schema=_SCHEMA)
     for length in range(1, LONGEST + 1):
-        last = at + length - 1
-        phrase[at] = _grown(phrase[at], hashes[last])
-        kinds, first, which, times = np.unique(
-            key[at] << 32 | numbers[last], return_index=True, return_inverse=True, return_counts=True
+        phrase = _grown(phrase, hashes[at + length - 1])
+        holds_missed |= _holds(missed, phrase)
+        chosen = _holds(frequent, phrase) | holds_missed
+        at, phrase, key, holds_missed = at[chosen], phrase[chosen], key[chosen], holds_missed[chosen]
+        _, first, key, times = np.unique(
+            key << 32 | numbers[at + length - 1], return_index=True, return_inverse=True, return_counts=True
         )
-        shown = ~old[first]
-        begin = at[first[shown]]
-        text = said[numbers[begin]]
+        text = said[numbers[at[first]]]
         for step in range(1, length):
-            text = text + b" " + said[numbers[begin + step]]
+            text = text + b" " + said[numbers[at[first] + step]]
         for i in range(0, len(text), 100_000):
             part = text[i : i + 100_000]
             yield pa.record_batch(
                 [pa.array([lang] * len(part)), pa.array([length] * len(part), pa.int32()), pa.array(part, pa.string()),
-                 pa.array(times[shown][i : i + 100_000], pa.int64())], schema=_SCHEMA)
-        # A phrase one word longer matters if both phrases of the present length in it are proposed.
-        known = _holds(proposed, phrase[at])
-        if missed is not None:
-            holds_missed |= _holds(missed, phrase[at])
-            known |= holds_missed
-        key[at] = which
-        before = _holds(counted, phrase[at]) & old if counted is not None else np.zeros(len(at), bool)
-        follows = np.append(at[1:] == at[:-1] + 1, False)
-        both = known & np.append(known[1:], False) & follows
-        old = (before & np.append(before[1:], False))[both]
+                 pa.array(times[i : i + 100_000], pa.int64())], schema=_SCHEMA)
+        # Both phrases one word shorter inside a frequent phrase are frequent.
+        both = _both(np.ones(len(at), bool), at)
         holds_missed = (holds_missed | np.append(holds_missed[1:], False))[both]
-        at = at[both]
-        if not len(at):
-            return
-
+        at, phrase, key = at[both], phrase[both], key[both]
 
-def phrase_counts(documents: DataFrame, proposed: Broadcast, counted: Broadcast | None = None, missed: Broadcast | None = None) -> DataFrame:
-    """Occurrences of phrases as ``lang, words, phrase, f``, summed over all ``documents``; see :func:`_tally`.
 
-    Rows of zero words hold the number of words of a language.
-    """
+def _tallied(documents: DataFrame, tally, maps: list[Broadcast | None], schema: str) -> DataFrame:
+    """What ``tally`` counts with the bitmaps ``maps`` in runs of words of one language."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps = [b and np.frombuffer(b.value, np.uint8) for b in (proposed, counted, missed)]
+        bits = [b and np.frombuffer(b.value, np.uint8) for b in maps]
         words, waiting, size = _Words(), {}, 0
 
         def rest() -> Iterator[pa.RecordBatch]:
             for lang, runs in waiting.items():
-                yield from _tally(lang, np.concatenate(runs), words, *maps)
+                yield from tally(lang, np.concatenate(runs), words, *bits)
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
@@ -141,24 +152,14 @@ def phrase_counts(documents: DataFrame, proposed: Broadcast, counted: Broadcast
                     words, waiting, size = _Words(), {}, 0
         yield from rest()
 
-    found = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(work, _COUNTS)
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
-
+    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(work, schema)
 
-def _bitmap(phrases: DataFrame) -> bytes:
-    """The bits of all ``phrases``, gathered in pieces of 4 KB; at most ``2 ** BITS`` bits in all."""
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = []
-            for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()):
-                grown = np.array([xxh64_intdigest(lang.encode())], np.uint64)
-                for word in phrase.encode().split(b" "):
-                    grown = _grown(grown, np.uint64(xxh64_intdigest(word)))
-                bits.append(int(_bit(grown)[0]))
-            yield pa.record_batch([pa.array(bits, pa.int64())], names=["bit"])
-
-    bits = phrases.where("words > 0").select("lang", "phrase").mapInArrow(work, "bit long")
+def _frequent_bits(documents: DataFrame, least: int, proposed: Broadcast, counted: Broadcast | None = None) -> bytes:
+    """The bitmap of all phrases counted by :func:`_tally_hashes` whose hashes occur ``least`` times, gathered in pieces of 4 KB."""
+    found = _tallied(documents, _tally_hashes, [proposed, counted], "hash long, f long")
+    frequent = found.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    bits = frequent.select(F.shiftright("hash", SHORT - BITS).alias("bit"))
     pages = bits.groupBy(F.shiftright("bit", _PAGE).alias("page")).agg(F.expr(f"bitmap_construct_agg(bit & {(1 << _PAGE) - 1})").alias("bits"))
     whole = bytearray(1 << BITS - 3)
     for page, bits in pages.collect():
@@ -166,16 +167,12 @@ def _bitmap(phrases: DataFrame) -> bytes:
     return bytes(whole)
 
 
-def _frequent(found: DataFrame, least: int) -> DataFrame:
-    return Stored(found.where((F.col("f") >= least) | (F.col("words") == 0)), "phrases").rows
-
-
 def _proposals(sample: DataFrame, least: int) -> bytes:
     """The bits of all phrases that occur ``least`` times in the sample, found one length after the other."""
     proposed, counted = bytes(1 << BITS - 3), None
     for _ in range(LONGEST):
         now = sample.sparkSession.sparkContext.broadcast(proposed)
-        found = np.frombuffer(_bitmap(_frequent(phrase_counts(sample, now, counted), least)), np.uint8)
+        found = np.frombuffer(_frequent_bits(sample, least, now, counted), np.uint8)
         wider = (found | np.frombuffer(proposed, np.uint8)).tobytes()
         if wider == proposed:
             break
@@ -191,14 +188,13 @@ def frequent_phrases(documents: DataFrame, least: int = FREQUENT, sample: float
     ``lang, words, phrase, f`` and for each language a row of zero words with the number of all its words.
     """
     texts, send = documents.select("lang", "text"), documents.sparkSession.sparkContext.broadcast
-    eased = max(2, round(EASED * sample * least))  # few phrases should be missed, since they cost another pass
-    known = _proposals(Stored(texts.sample(sample, seed=42), "phrase_sample").rows, eased)
-    proposed = send(known)
-    found = _frequent(phrase_counts(texts, proposed), least)
-    missed = (np.frombuffer(_bitmap(found), np.uint8) & ~np.frombuffer(known, np.uint8)).tobytes()
-    if not any(missed):
-        return found
-    return found.union(_frequent(phrase_counts(texts, proposed, proposed, send(missed)), least))
+    eased = max(2, round(EASED * sample * least))  # few phrases should be missed, since what holds them is counted, too
+    proposed = _proposals(Stored(texts.sample(sample, seed=42), "phrase_sample").rows, eased)
+    frequent = _frequent_bits(texts, least, send(proposed))
+    missed = (np.frombuffer(frequent, np.uint8) & ~np.frombuffer(proposed, np.uint8)).tobytes()
+    found = _tallied(texts, _tally, [send(frequent), send(missed)], _COUNTS)
+    counts = found.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
+    return Stored(counts.where((F.col("f") >= least) | (F.col("words") == 0)), "phrases").rows
 
 
 def collocations(documents: DataFrame, least: int = FREQUENT, top: int = TOP, sample: float = SAMPLE) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedcraft.llm import collocations, passage_dedup
@@ -81,6 +82,12 @@ def test_collocations_equal_plain_counts_whatever_the_sample(spark, sample, monk
     assert got == plain_collocations([row[:2] for row in rows], 12, 9) and len(got) > 25
 
 
+def test_texts_of_rare_phrases_are_not_counted():
+    words, none = collocations._Words(), np.zeros(1 << collocations.BITS - 3, np.uint8)
+    batches = collocations._tally("en", words.numbers("to be or not to be"), words, none, none)
+    assert [row for batch in batches for row in batch.to_pylist()] == [{"lang": "en", "words": 0, "phrase": "", "f": 6}]
+
+
 def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
     counts = [("en", 0, "", 4_000_000_000_000_000), ("en", 1, "a", 3_000_000_001), ("en", 1, "b", 2_999_999_999), ("en", 2, "a b", 2_999_999_998)]
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: spark.createDataFrame(counts, collocations._COUNTS))
