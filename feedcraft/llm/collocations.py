@@ -2,12 +2,13 @@
 
 Counting every phrase of a corpus costs far more than counting those that can be frequent.  So those frequent in a sample
 are proposed first.  A full pass then counts them and their border: every phrase that is not proposed itself while both
-phrases one word shorter inside it are.  It counts short hashes instead of texts, which take less room and never come out
-below the phrases' own counts.  A last pass counts the texts of those phrases whose hashes are frequent.  If one of them was
-on the border, the sample has missed it, and longer phrases that hold it are counted as well.  Every frequent phrase is
-among these: the least part of it that was not proposed lies on the border.  So all counts are exact, whatever the sample held.
+phrases one word shorter inside it are.  Most of the border is rare, so short hashes are counted there instead of texts; they
+take less room and never come out below the phrases' own counts.  If a hash on the border proves frequent, the sample has
+missed a phrase, and a further pass counts the texts of such phrases and of the longer ones that hold them.  Every frequent
+phrase is then counted: the least part of it that was not proposed lies on the border.  So all counts are exact, whatever the
+sample held.
 
-What is proposed or frequent goes to the tasks as a bitmap of fixed size.  Phrases that share a bit with such a one are
+What is proposed or missed goes to the tasks as a bitmap of fixed size.  Phrases that share a bit with such a one are
 counted for nothing, but none is lost, so a corpus that outgrows the bitmap takes longer and gives the same result.
 """
 
@@ -30,13 +31,13 @@ FREQUENT, LONGEST, TOP = 100, 5, 2000
 SAMPLE, EASED = 0.1, 0.3
 #: The bitmap of proposed phrases has two to this power bits (8 MB).
 BITS = 26
-#: Bits of the hashes that stand for phrases until the last pass.
+#: Bits of the hashes that stand for phrases on the border.
 SHORT = 40
 #: Words that a task counts at a time.
 CHUNK = 1_000_000
 
 _COUNTS = "lang string, words int, phrase string, f long"
-_SCHEMA = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("f", pa.int64())])
+_SCHEMA = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("f", pa.int64()), ("hash", pa.int64())])
 _ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PAGE = 15  # Spark's bitmaps hold two to this power bits each
@@ -82,19 +83,21 @@ def _both(chosen: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _tally_hashes(lang: str, numbers: np.ndarray, words: _Words, proposed, counted) -> Iterator[pa.RecordBatch]:
-    """Count the short hashes of proposed phrases and of their border in a run of words of one language.
+    """Count the short hashes on the border of the proposed phrases in a run of words of one language.
 
-    ``proposed`` and ``counted`` are bitmaps; an earlier pass has counted the phrases of the latter and their border.
+    ``proposed`` and ``counted`` are bitmaps; an earlier pass has counted the border of the latter.
     """
     hashes = np.array(words.hashes, np.uint64)[numbers]
     at = np.flatnonzero(numbers)  # where the phrases of this length begin
     phrase, old = np.full(len(at), xxh64_intdigest(lang.encode()), np.uint64), np.full(len(at), counted is not None)
     for length in range(1, LONGEST + 1):
         phrase = _grown(phrase, hashes[at + length - 1])
-        short, times = np.unique((phrase if counted is None else phrase[~old]) >> np.uint64(64 - SHORT), return_counts=True)
-        yield pa.record_batch([pa.array(short.astype(np.int64)), pa.array(times, pa.int64())], names=["hash", "f"])
+        known = _holds(proposed, phrase)
+        short, times = np.unique(phrase[~(known | old)] >> np.uint64(64 - SHORT), return_counts=True)
+        text = [pa.nulls(len(short), kind) for kind in _SCHEMA.types[:3]]
+        yield pa.record_batch([*text, pa.array(times, pa.int64()), pa.array(short.astype(np.int64))], schema=_SCHEMA)
         # A phrase one word longer matters if both phrases of the present length in it are proposed.
-        both = _both(_holds(proposed, phrase), at)
+        both = _both(known, at)
         if counted is None:
             old = old[both]
         else:
@@ -102,21 +105,25 @@ def _tally_hashes(lang: str, numbers: np.ndarray, words: _Words, proposed, count
         at, phrase = at[both], phrase[both]
 
 
-def _tally(lang: str, numbers: np.ndarray, words: _Words, frequent, missed) -> Iterator[pa.RecordBatch]:
-    """Count the phrases in a run of words of one language that are ``frequent`` or hold one that was ``missed``."""
+def _tally(lang: str, numbers: np.ndarray, words: _Words, proposed, missed) -> Iterator[pa.RecordBatch]:
+    """Count the proposed phrases in a run of words of one language, or with ``missed`` only those that hold a missed one."""
     said, hashes = np.array(words.said, object), np.array(words.hashes, np.uint64)[numbers]
     at = np.flatnonzero(numbers)
     phrase, key = np.full(len(at), xxh64_intdigest(lang.encode()), np.uint64), np.zeros(len(at), np.int64)
     holds_missed = np.zeros(len(at), bool)
-    yield pa.record_batch([[lang], [0], [""], [len(at)]], schema=_SCHEMA)
+    if missed is None:
+        yield pa.record_batch([[lang], [0], [""], [len(at)], [None]], schema=_SCHEMA)
     for length in range(1, LONGEST + 1):
         phrase = _grown(phrase, hashes[at + length - 1])
-        holds_missed |= _holds(missed, phrase)
-        chosen = _holds(frequent, phrase) | holds_missed
+        if missed is not None:
+            holds_missed |= _holds(missed, phrase)
+        chosen = _holds(proposed, phrase) | holds_missed
         at, phrase, key, holds_missed = at[chosen], phrase[chosen], key[chosen], holds_missed[chosen]
         _, first, key, times = np.unique(
             key << 32 | numbers[at + length - 1], return_index=True, return_inverse=True, return_counts=True
         )
+        if missed is not None:
+            first, times = first[holds_missed[first]], times[holds_missed[first]]
         text = said[numbers[at[first]]]
         for step in range(1, length):
             text = text + b" " + said[numbers[at[first] + step]]
@@ -124,15 +131,21 @@ def _tally(lang: str, numbers: np.ndarray, words: _Words, frequent, missed) -> I
             part = text[i : i + 100_000]
             yield pa.record_batch(
                 [pa.array([lang] * len(part)), pa.array([length] * len(part), pa.int32()), pa.array(part, pa.string()),
-                 pa.array(times[i : i + 100_000], pa.int64())], schema=_SCHEMA)
-        # Both phrases one word shorter inside a frequent phrase are frequent.
+                 pa.array(times[i : i + 100_000], pa.int64()), pa.nulls(len(part), pa.int64())], schema=_SCHEMA)
+        # Both phrases one word shorter inside a frequent phrase are frequent, so they are proposed or hold a missed one.
         both = _both(np.ones(len(at), bool), at)
         holds_missed = (holds_missed | np.append(holds_missed[1:], False))[both]
         at, phrase, key = at[both], phrase[both], key[both]
 
 
-def _tallied(documents: DataFrame, tally, maps: list[Broadcast | None], schema: str) -> DataFrame:
-    """What ``tally`` counts with the bitmaps ``maps`` in runs of words of one language."""
+def _tally_all(lang: str, numbers: np.ndarray, words: _Words, proposed) -> Iterator[pa.RecordBatch]:
+    """Count the proposed phrases by their texts and their border by short hashes."""
+    yield from _tally(lang, numbers, words, proposed, None)
+    yield from _tally_hashes(lang, numbers, words, proposed, None)
+
+
+def _frequent(documents: DataFrame, least: int, tally, *maps: Broadcast | None) -> DataFrame:
+    """What ``tally`` finds ``least`` times or more with the bitmaps ``maps``: phrases, hashes, and words of a language."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = [b and np.frombuffer(b.value, np.uint8) for b in maps]
@@ -152,14 +165,14 @@ def _tallied(documents: DataFrame, tally, maps: list[Broadcast | None], schema:
                     words, waiting, size = _Words(), {}, 0
         yield from rest()
 
-    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(work, schema)
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    found = texts.mapInArrow(work, f"{_COUNTS}, hash long").groupBy("lang", "words", "phrase", "hash").agg(F.sum("f").alias("f"))
+    return Stored(found.where((F.col("f") >= least) | (F.col("words") == 0)), "phrases").rows
 
 
-def _frequent_bits(documents: DataFrame, least: int, proposed: Broadcast, counted: Broadcast | None = None) -> bytes:
-    """The bitmap of all phrases counted by :func:`_tally_hashes` whose hashes occur ``least`` times, gathered in pieces of 4 KB."""
-    found = _tallied(documents, _tally_hashes, [proposed, counted], "hash long, f long")
-    frequent = found.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-    bits = frequent.select(F.shiftright("hash", SHORT - BITS).alias("bit"))
+def _bitmap(found: DataFrame) -> bytes:
+    """The bits of all hashes in ``found``, gathered in pieces of 4 KB; at most ``2 ** BITS`` bits in all."""
+    bits = found.where("hash IS NOT NULL").select(F.shiftright("hash", SHORT - BITS).alias("bit"))
     pages = bits.groupBy(F.shiftright("bit", _PAGE).alias("page")).agg(F.expr(f"bitmap_construct_agg(bit & {(1 << _PAGE) - 1})").alias("bits"))
     whole = bytearray(1 << BITS - 3)
     for page, bits in pages.collect():
@@ -172,7 +185,7 @@ def _proposals(sample: DataFrame, least: int) -> bytes:
     proposed, counted = bytes(1 << BITS - 3), None
     for _ in range(LONGEST):
         now = sample.sparkSession.sparkContext.broadcast(proposed)
-        found = np.frombuffer(_frequent_bits(sample, least, now, counted), np.uint8)
+        found = np.frombuffer(_bitmap(_frequent(sample, least, _tally_hashes, now, counted)), np.uint8)
         wider = (found | np.frombuffer(proposed, np.uint8)).tobytes()
         if wider == proposed:
             break
@@ -188,13 +201,13 @@ def frequent_phrases(documents: DataFrame, least: int = FREQUENT, sample: float
     ``lang, words, phrase, f`` and for each language a row of zero words with the number of all its words.
     """
     texts, send = documents.select("lang", "text"), documents.sparkSession.sparkContext.broadcast
-    eased = max(2, round(EASED * sample * least))  # few phrases should be missed, since what holds them is counted, too
-    proposed = _proposals(Stored(texts.sample(sample, seed=42), "phrase_sample").rows, eased)
-    frequent = _frequent_bits(texts, least, send(proposed))
-    missed = (np.frombuffer(frequent, np.uint8) & ~np.frombuffer(proposed, np.uint8)).tobytes()
-    found = _tallied(texts, _tally, [send(frequent), send(missed)], _COUNTS)
-    counts = found.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
-    return Stored(counts.where((F.col("f") >= least) | (F.col("words") == 0)), "phrases").rows
+    eased = max(2, round(EASED * sample * least))  # few phrases should be missed, since they cost another pass
+    proposed = send(_proposals(Stored(texts.sample(sample, seed=42), "phrase_sample").rows, eased))
+    found = _frequent(texts, least, _tally_all, proposed)
+    phrases, missed = found.where("hash IS NULL").drop("hash"), _bitmap(found)
+    if any(missed):
+        phrases = phrases.union(_frequent(texts, least, _tally, proposed, send(missed)).drop("hash"))
+    return phrases.select("lang", "words", "phrase", "f")
 
 
 def collocations(documents: DataFrame, least: int = FREQUENT, top: int = TOP, sample: float = SAMPLE) -> DataFrame:

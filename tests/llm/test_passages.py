@@ -84,8 +84,10 @@ def test_collocations_equal_plain_counts_whatever_the_sample(spark, sample, monk
 
 def test_texts_of_rare_phrases_are_not_counted():
     words, none = collocations._Words(), np.zeros(1 << collocations.BITS - 3, np.uint8)
-    batches = collocations._tally("en", words.numbers("to be or not to be"), words, none, none)
-    assert [row for batch in batches for row in batch.to_pylist()] == [{"lang": "en", "words": 0, "phrase": "", "f": 6}]
+    batches = collocations._tally_all("en", words.numbers("to be or not to be"), words, none)
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    assert [(row["phrase"], row["f"]) for row in rows if row["hash"] is None] == [("", 6)]
+    assert sorted(row["f"] for row in rows if row["hash"] is not None) == [1, 1, 2, 2]
 
 
 def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
