@@ -27,6 +27,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLICK_TEXT_SCHEMA = T.StructType([T.StructField("click_ts", T.StringType()), T.StructField("user_id", T.StringType())])
 LATENESS = "3 days"  # few clicks arrive later than this; each makes readers redo its user's sessions
+FRAME_ROWS = 50_000  # most rows that the per-user step hands on at once
+_KINDS = np.array(["final", "tail", "late", "mark"], object)
 
 _STEP_OUT = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -61,45 +64,56 @@ _STATE = T.StructType([
 ])
 
 
-def _assign(secs: list[int], anchor_start, anchor_last, gap: int, cap: int):
-    """Walk sorted seconds from the anchor; yields (sec, start, activity) and the new anchor."""
-    out = []
-    for s in secs:
-        if anchor_last is None:
-            start, g = s, 0
-        else:
-            g = s - anchor_last
-            start = s if (g >= gap or s - anchor_start >= cap) else anchor_start
-        out.append((s, start, g if g <= gap else 0))
-        anchor_start, anchor_last = start, s
-    return out, anchor_start, anchor_last
+def _assign(secs: np.ndarray, anchor_start, anchor_last, gap: int, cap: int):
+    """Session start and active seconds of each of the sorted ``secs`` that follow the anchor, and the new anchor."""
+    if not len(secs):
+        return secs, secs, anchor_start, anchor_last
+    start = secs[0] if anchor_last is None else anchor_start
+    gaps = np.diff(secs, prepend=secs[0] if anchor_last is None else anchor_last)
+    pauses = np.append(np.flatnonzero(gaps >= gap), len(secs))
+    starts, at = np.empty_like(secs), 0
+    following = min(pauses[0], secs.searchsorted(start + cap))  # the click that opens the next session
+    while following < len(secs):
+        starts[at:following] = start
+        at, start = following, secs[following]
+        following = min(pauses[pauses.searchsorted(at, "right")], secs.searchsorted(start + cap))
+    starts[at:] = start
+    return starts, np.where(gaps <= gap, gaps, 0), int(start), int(secs[-1])
+
+
+def _frames(user: str, version: int, secs: np.ndarray, starts: np.ndarray, activity: np.ndarray, sizes: list[int]) -> Iterator[pd.DataFrame]:
+    """Output rows in frames of limited size, so that a user with very many clicks takes little memory.
+
+    ``sizes`` tells how many rows of each of ``_KINDS`` there are; those beyond the end of a column are null there.
+    """
+    kinds = np.repeat(_KINDS, sizes)
+    for i in range(0, len(kinds), FRAME_ROWS):
+        kind = kinds[i : i + FRAME_ROWS]
+        columns = []
+        for values in (secs, starts, activity):
+            known = values[i : i + FRAME_ROWS]
+            filled = np.zeros(len(kind), np.int64)
+            filled[: len(known)] = known
+            columns.append(pd.arrays.IntegerArray(filled, np.arange(len(kind)) >= len(known)))
+        yield pd.DataFrame(dict(zip(_STEP_OUT.names, (user, *columns, kind, version))), copy=False)
 
 
 def _session_step(gap: int, cap: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
-        if state.exists:
-            anchor_start, anchor_last, version, pending = state.get
-            pending = list(pending or [])
-        else:
-            anchor_start, anchor_last, version, pending = None, None, 0, []
-        secs = pending
-        for pdf in batches:
-            secs.extend(int(s) for s in pdf["sec"])
-        late = [s for s in secs if anchor_last is not None and s < anchor_last]
-        secs = sorted(s for s in secs if anchor_last is None or s >= anchor_last)
-        watermark = state.getCurrentWatermarkMs() // 1000
-        final = [s for s in secs if s < watermark]
-        tail = [s for s in secs if s >= watermark]
-        done, anchor_start, anchor_last = _assign(final, anchor_start, anchor_last, gap, cap)
-        open_rows, _, _ = _assign(tail, anchor_start, anchor_last, gap, cap)
+        anchor_start, anchor_last, version, pending = state.get if state.exists else (None, None, 0, None)
+        secs = np.concatenate([np.array(pending or [], np.int64), *(pdf["sec"].to_numpy(np.int64) for pdf in batches)])
+        secs.sort()
+        in_order = 0 if anchor_last is None else secs.searchsorted(anchor_last)
+        late, secs = secs[:in_order], secs[in_order:]
+        still_open = secs.searchsorted(state.getCurrentWatermarkMs() // 1000)
+        final, tail = secs[:still_open], secs[still_open:]
+        starts, activity, anchor_start, anchor_last = _assign(final, anchor_start, anchor_last, gap, cap)
+        open_starts, open_activity, _, _ = _assign(tail, anchor_start, anchor_last, gap, cap)
         version += 1
-        state.update((anchor_start, anchor_last, version, tail))
-        rows = [(user, s, st, a, "final", version) for s, st, a in done]
-        rows += [(user, s, st, a, "tail", version) for s, st, a in open_rows]
-        rows += [(user, s, None, None, "late", version) for s in late]
-        rows.append((user, None, None, None, "mark", version))
-        yield pd.DataFrame(rows, columns=_STEP_OUT.names)
+        state.update((anchor_start, anchor_last, version, tail.tolist()))
+        starts, activity = np.append(starts, open_starts), np.append(activity, open_activity)
+        yield from _frames(user, version, np.concatenate([final, tail, late]), starts, activity, [len(final), len(tail), len(late), 1])
 
     return step
 

@@ -3,7 +3,9 @@
 import functools
 import os
 import uuid
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
@@ -85,6 +87,17 @@ def test_click_session_stream_equals_batch(spark, data_root, tables, tmp_path):
     assert sorted(got.collect(), key=_key) == sorted(want.collect(), key=_key)
 
 
+def test_busy_user_is_handed_on_in_small_frames(monkeypatch):
+    monkeypatch.setattr(stream_clicks, "FRAME_ROWS", 1000)
+    secs = [20 * i for i in range(4500)]
+    state = SimpleNamespace(exists=False, update=lambda value: None, getCurrentWatermarkMs=lambda: 80_000_000)
+    frames = list(stream_clicks._session_step(3600, 7200)(("u",), iter([pd.DataFrame({"sec": secs[::-1]})]), state))
+    assert [len(frame) for frame in frames] == [1000] * 4 + [501]
+    rows = pd.concat(frames)
+    assert rows["sec"].tolist()[:-1] == secs and rows["start"].tolist()[:-1] == [s // 7200 * 7200 for s in secs]
+    assert rows["kind"].tolist() == ["final"] * 4000 + ["tail"] * 500 + ["mark"]
+
+
 def test_referrer_stream_equals_batch(spark, sf_small, tmp_path):
     lines = read_table(spark, sf_small, "access_log_lines")
     src = str(tmp_path / "src")
