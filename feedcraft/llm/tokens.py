@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 #: Vocabulary file looked for in the tokenizer folder.
 VOCABULARY = "byte_bpe_50k.json"
-#: Parts a worker remembers (about 220 bytes each); when full, it starts afresh.
+#: Parts a worker remembers (about 220 bytes each); when full, it forgets those not met for longest.
 REMEMBERED = 600_000
 #: Longer parts are encoded each time instead of being remembered.
 LONGEST_REMEMBERED = 64
@@ -38,10 +38,15 @@ def _byte_letters() -> list[str]:
 
 
 _BYTE_LETTERS = _byte_letters()
+_FORMATS = [f"<{n}I" for n in range(16)]
 
 
 def _packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+    return pack(_FORMATS[len(ids)] if len(ids) < len(_FORMATS) else f"<{len(ids)}I", *ids)
+
+
+class _Spaced(Exception):
+    """A part begins with white space, so the text was cut where it must not be."""
 
 
 class _Parts(dict):
@@ -49,30 +54,37 @@ class _Parts(dict):
 
     def __init__(self, tokenizer: Tokenizer, lead: str, rest: _Parts | None = None):
         super().__init__()
+        self.older: dict[str, bytes] = {}  # parts met before those in the dictionary itself
         self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
         self.mark = "".join(_BYTE_LETTERS[b] for b in lead.encode())
         self.rest = self if rest is None else rest
 
     def __missing__(self, part: str) -> bytes:
-        word = _LETTERS.match(part)
-        if word and word[0].isalpha():
-            # A run of letters is a unit of its own, whatever follows it: the merges apply to it directly.
-            if tail := part[word.end() :]:
-                packed = self[word[0]] + self.rest[tail]
-            else:
-                letters = part if part.isascii() else "".join([_BYTE_LETTERS[b] for b in part.encode()])
-                packed = _packed([token.id for token in self.model.tokenize(self.mark + letters)])
-        elif len(part) <= LONGEST_REMEMBERED and (line := _LINE_END.match(part)):
-            # A line break between visible characters is a unit of its own, too.
-            packed = (self[line[1]] if line[1] else b"") + self.rest["\n"] + self.rest[part[line.end() :]]
-        else:
-            packed = _packed(self.tokenizer.encode(self.lead + part, add_special_tokens=False).ids)
+        packed = self.older.get(part)
+        if packed is None:
+            packed = self._encoded(part)
         if len(part) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[part] = packed
         return packed
 
+    def _encoded(self, part: str) -> bytes:
+        if part.isalpha():
+            # A run of letters is a unit of its own, whatever follows it: the merges apply to it directly.
+            letters = part if part.isascii() else "".join([_BYTE_LETTERS[b] for b in part.encode()])
+            return _packed([token.id for token in self.model.tokenize(self.mark + letters)])
+        if self.lead and (not part or part[0].isspace()):
+            raise _Spaced
+        word = _LETTERS.match(part)
+        if word and word[0].isalpha():
+            return self[word[0]] + self.rest[part[word.end() :]]
+        if len(part) <= LONGEST_REMEMBERED and (line := _LINE_END.match(part)):
+            # A line break between visible characters is a unit of its own, too.
+            return (self[line[1]] if line[1] else b"") + self.rest["\n"] + self.rest[part[line.end() :]]
+        return _packed(self.tokenizer.encode(self.lead + part, add_special_tokens=False).ids)
+
 
 class TextEncoder:
     """Encodes texts with the vocabulary given as the JSON text of its file."""
@@ -88,7 +100,13 @@ class TextEncoder:
         """All ids of ``text`` as little-endian unsigned 32-bit integers; null and empty give none."""
         if not text:
             return b""
-        head, *rest = _BEFORE_WORD.split(text)
+        try:  # cutting at every blank is far quicker, and right unless white space follows one
+            return self._joined(text.split(" "))
+        except _Spaced:
+            return self._joined(_BEFORE_WORD.split(text))
+
+    def _joined(self, parts: list[str]) -> bytes:
+        head, *rest = parts
         return self.first[head] + b"".join(map(self.later.__getitem__, rest))
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from feedcraft.llm import chat, html_pages, mixing, packing, quality, token_files
+from feedcraft.llm import chat, html_pages, mixing, packing, quality, token_files, tokens
 from feedcraft.llm.tokens import VOCABULARY, TextEncoder
 from feedcraft.workspace import scratch_dir
 
@@ -36,6 +36,17 @@ def documents(spark, texts, sources=(None,)):
     return spark.createDataFrame([(i, sources[i % len(sources)], "en", t, 1) for i, t in enumerate(texts)], DOCS)
 
 
+def test_words_met_lately_are_not_encoded_anew(vocabulary, monkeypatch):
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    encoded, plain = [], tokens._Parts._encoded
+    monkeypatch.setattr(tokens, "REMEMBERED", 8)
+    monkeypatch.setattr(tokens._Parts, "_encoded", lambda parts, part: encoded.append(part) or plain(parts, part))
+    encoder.packed_ids("so one two three four five six seven eight nine")
+    encoder.packed_ids("so eight")
+    assert encoded.count("eight") == 1
+
+
 def test_parts_encode_like_the_whole_text(vocabulary):
     whole = Tokenizer.from_file(vocabulary)
     whole.encode_special_tokens = True
