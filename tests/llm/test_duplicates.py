@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from xxhash import xxh64_intdigest
 
 from feedcraft.llm import exact_dedup, line_dedup, simhash_dedup, vector_dedup
 from feedcraft.llm.components import connected_components
+from feedcraft.workspace import checkpoint_root
 
 DOCS = "doc_id long, text string, digest string"
 
@@ -140,6 +142,17 @@ def test_groups_of_similar_lines_equal_all_pairs(spark, length):
     assert len({(r.group_id, want[r.doc_id]) for r in got}) == len(set(want.values())) == len({r.group_id for r in got})
 
 
+def test_lines_leave_less_than_three_times_their_size_on_disk(spark):
+    rng = random.Random(7)
+    texts = ["\n".join(f"{rng.getrandbits(1200):x}" for _ in range(100)) for _ in range(40)]
+    written = lambda: sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*") if f.is_file())
+    before, setting = written(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    got = line_dedup.deduplicate_lines(spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], DOCS))
+    assert got.where("kept").count() == 4000
+    assert written() - before < 3 * sum(map(len, texts))
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
+
+
 def test_lattice_points_are_nearest():
     x = np.random.default_rng(3).normal(size=(300, 8))
     points = vector_dedup.nearest_e8(x) / 2
